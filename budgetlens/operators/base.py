@@ -62,9 +62,10 @@ def flag_realized(rows: DataFrame, realized: DataFrame) -> DataFrame:
     """
     months = F.broadcast(realized.select("year", "month", F.lit(True).alias("realized")))
     return (rows.join(months, ["year", "month"], "left")
-            .withColumn("realized", F.coalesce(F.col("realized"), F.lit(False))))
+            .select(*rows.columns, F.coalesce(F.col("realized"), F.lit(False)).alias("realized")))
 
 
 def comparable_from(rows: DataFrame, realized: DataFrame) -> DataFrame:
     """Rows (postings or cells) whose (year, month) is realised."""
-    return rows.join(F.broadcast(realized.select("year", "month")), ["year", "month"], "left_semi")
+    months = F.broadcast(realized.select("year", "month"))
+    return rows.join(months, ["year", "month"], "left_semi").select(*rows.columns)

@@ -44,23 +44,30 @@ def _m4(df: DataFrame) -> list:
             money("_ea").alias("expense_actual"), money("_eb").alias("expense_budget")]
 
 
-def branch_summary(comparable: DataFrame) -> DataFrame:
-    """Per year and branch with a comparable revenue row: M4, ratio, variances."""
+def branch_summary(comparable: DataFrame, exact: bool = False) -> DataFrame:
+    """Per year and branch with a comparable revenue row: M4, ratio, variances.
+
+    ``exact`` keeps the exact decimal sums as ``_ra, _rb, _ea, _eb`` for
+    operators that derive further ratios.
+    """
     s = four_sums(comparable, ["year", "branch_id"], BRANCH_ATTRS).filter("has_rev")
+    extra = ["_ra", "_rb", "_ea", "_eb"] if exact else []
     return s.select(
         "year", "branch_id", *BRANCH_ATTRS, *_m4(s),
         safe_pct("_ea", "_ra").alias("expense_pct"),
         variance_pct("_ra", "_rb").alias("revenue_variance_pct"),
-        variance_pct("_ea", "_eb").alias("expense_variance_pct"))
+        variance_pct("_ea", "_eb").alias("expense_variance_pct"), *extra)
 
 
-def monthly_summary(scoped: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def monthly_summary(scoped: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG,
+                    exact: bool = False) -> DataFrame:
     """Full-year M4 per month having both revenue and expense rows."""
     s = (four_sums(scoped.filter(F.col("month").isNotNull()), ["year", "month"])
          .filter("has_rev AND has_exp"))
+    extra = ["_ra"] if exact else []
     return s.select("year", "month", *_m4(s),
                     month_name("month", cfg.month_names).alias("month_name"),
-                    safe_pct("_ea", "_ra").alias("expense_pct"))
+                    safe_pct("_ea", "_ra").alias("expense_pct"), *extra)
 
 
 def branch_month_summary(scoped: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from budgetlens.config import DEFAULT_CONFIG, ReportConfig
-from budgetlens.operators import base, kpis, prepare
+from budgetlens.operators import analytics, base, kpis, prepare, quality, summaries
 from budgetlens.plans.report import ReportPlan
 from budgetlens.sources import read_directory, read_ledger
 
@@ -126,3 +126,117 @@ def expense_group_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 def classification_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     ledger = prepare.distinct_postings(read_ledger(spark, base_dir))
     return kpis.classification_audit(ledger)
+
+
+# ---- further views ----------------------------------------------------------
+def region_month_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.region_month_summary(plan(spark, base_dir).cells)
+
+
+def ytd_cumulative_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.ytd_cumulative_by_month(plan(spark, base_dir).cells)
+
+
+def branch_rank_in_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.branch_rank_in_region(plan(spark, base_dir).branch_summary())
+
+
+def top_expense_groups_per_branch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.top_expense_groups_per_branch(plan(spark, base_dir).branch_expense_groups())
+
+
+def branch_like_for_like_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = plan(spark, base_dir)
+    return analytics.branch_like_for_like_growth(
+        summaries.branch_summary(p.comparable, exact=True), p.cells, p.realized)
+
+
+def year_end_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = plan(spark, base_dir)
+    return analytics.year_end_projection(p.cells, p.realized)
+
+
+def expense_pct_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = plan(spark, base_dir)
+    return analytics.expense_pct_distribution(summaries.branch_summary(p.comparable, exact=True))
+
+
+def expense_group_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.expense_group_monthly(plan(spark, base_dir).cells)
+
+
+def monthly_revenue_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = plan(spark, base_dir)
+    return analytics.monthly_revenue_change(summaries.monthly_summary(p.cells, p.cfg, exact=True))
+
+
+def branch_activity_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.branch_activity_span(plan(spark, base_dir).cells)
+
+
+def auditor_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = plan(spark, base_dir)
+    return analytics.auditor_portfolio(summaries.branch_summary(p.comparable, exact=True))
+
+
+# ---- data quality -----------------------------------------------------------
+def posting_reload_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prepare.distinct_postings(read_ledger(spark, base_dir))
+
+
+def unmapped_branches(spark: SparkSession, base_dir: str) -> DataFrame:
+    postings = prepare.distinct_postings(read_ledger(spark, base_dir))
+    dim = prepare.latest_branch_record(read_directory(spark, base_dir))
+    return quality.unmapped_branches(postings, dim)
+
+
+def duplicate_branch_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_branch_records(read_directory(spark, base_dir))
+
+
+def fallback_code_branches(spark: SparkSession, base_dir: str) -> DataFrame:
+    postings = prepare.distinct_postings(read_ledger(spark, base_dir))
+    dim = prepare.latest_branch_record(read_directory(spark, base_dir))
+    return quality.fallback_code_branches(postings, dim)
+
+
+def ledger_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.ledger_quality_profile(read_ledger(spark, base_dir))
+
+
+def invalid_month_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    ledger = read_ledger(spark, base_dir)
+    m = ledger["month"]
+    bad = ledger.filter(m.isNotNull() & ~m.between(1, 12))
+    return quality.invalid_month_postings(
+        prepare.enriched_postings(bad, read_directory(spark, base_dir)))
+
+
+def repeated_value_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.repeated_value_postings(prepare.distinct_postings(read_ledger(spark, base_dir)))
+
+
+def unrealized_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = plan(spark, base_dir)
+    return quality.unrealized_months(p.cells, p.realized)
+
+
+def unbudgeted_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.unbudgeted_expenses(scoped_postings(spark, base_dir))
+
+
+def late_arrivals_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_arrivals_by_month(prepare.distinct_postings(read_ledger(spark, base_dir)))
+
+
+def excluded_share_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.excluded_share_by_year(enriched_postings(spark, base_dir))
+
+
+# Cut-off of the incremental run used by the registered refresh-planning query.
+REFRESH_CUTOFF = "2026-06-01 00:00:00"
+
+
+def years_to_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    postings = prepare.distinct_postings(read_ledger(spark, base_dir))
+    return quality.years_to_refresh(postings, REFRESH_CUTOFF)

@@ -8,10 +8,14 @@ default report parameters (:data:`budgetlens.config.DEFAULT_CONFIG`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from budgetlens.config import DEFAULT_CONFIG, ReportConfig
 from budgetlens.operators import analytics, base, kpis, prepare, quality, summaries
+from budgetlens.operators import nesting
+from budgetlens.plans import export
 from budgetlens.plans.report import ReportPlan
+from budgetlens.plans.workspace import run_folder
 from budgetlens.sources import read_directory, read_ledger
 
 
@@ -240,3 +244,33 @@ REFRESH_CUTOFF = "2026-06-01 00:00:00"
 def years_to_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     postings = prepare.distinct_postings(read_ledger(spark, base_dir))
     return quality.years_to_refresh(postings, REFRESH_CUTOFF)
+
+
+# ---- report document and exports ---------------------------------------------
+# Year exported by the registered single-year job.
+SINGLE_EXPORT_YEAR = 2025
+
+
+def year_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export.year_reports(plan(spark, base_dir))
+
+
+def multi_year_document(spark: SparkSession, base_dir: str) -> DataFrame:
+    doc = nesting.multi_year_document(export.year_reports(plan(spark, base_dir)))
+    text = F.to_json("document", {"ignoreNullFields": "false"})
+    return doc.select("active_year", "years", text.alias("document"))
+
+
+def budget_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export.export_document(plan(spark, base_dir),
+                                  run_folder(spark, "budget_report_export"))
+
+
+def single_year_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    cfg = DEFAULT_CONFIG.with_year(SINGLE_EXPORT_YEAR)
+    return export.export_document(plan(spark, base_dir, cfg),
+                                  run_folder(spark, "single_year_report_export"))
+
+
+def report_tables_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export.export_tables(plan(spark, base_dir), run_folder(spark, "report_tables_export"))

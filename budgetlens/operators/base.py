@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from budgetlens.config import DEFAULT_CONFIG, ReportConfig
 from budgetlens.operators.prepare import (
-    attach_branch, distinct_postings, in_scope, latest_branch_record, revenue_flag,
+    attach_lookup, branch_lookup, distinct_postings, in_scope, latest_branch_record,
+    revenue_flag,
 )
 
 CELL_KEYS = ("year", "branch_id", "month", "account_group")
@@ -37,12 +38,36 @@ def ledger_cells(ledger: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataF
 
 
 def scoped_cells(ledger: DataFrame, directory: DataFrame,
-                 cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """In-scope cells with branch attributes and ``is_revenue``."""
-    cells = attach_branch(ledger_cells(ledger, cfg), latest_branch_record(directory), cfg)
+                 cfg: ReportConfig = DEFAULT_CONFIG, lookup: DataFrame | None = None) -> DataFrame:
+    """In-scope cells with branch attributes and ``is_revenue``.
+
+    ``lookup`` is a prepared :func:`branch_lookup`; built from ``directory`` if absent.
+    """
+    if lookup is None:
+        lookup = branch_lookup(latest_branch_record(directory), cfg)
+    cells = attach_lookup(ledger_cells(ledger, cfg), lookup, cfg)
     return in_scope(cells, cfg).withColumn("is_revenue", revenue_flag("account_group", cfg))
 
 
+def realized_months(ledger: DataFrame, lookup: DataFrame,
+                    cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Realised (year, month) pairs straight from the ledger, without de-duplication.
+
+    Whether a month has a positive revenue posting in scope does not depend
+    on how many copies of the posting were loaded, so this path skips the
+    de-duplicating shuffle: it reads four columns with ``actual > 0`` pushed
+    into the scan, reduces map-side to distinct (year, month, branch) and
+    applies the exclusion lists to that small set.
+    """
+    rows = ledger.filter(F.col("year").isNotNull() & F.col("month").isNotNull()
+                         & (F.col("actual") > 0))
+    if cfg.year is not None:
+        rows = rows.filter(F.col("year") == F.lit(int(cfg.year)))
+    branches = (rows.filter(revenue_flag("account_group", cfg))
+                .select("year", "month", "branch_id").distinct())
+    return in_scope(attach_lookup(branches, lookup, cfg), cfg).select("year", "month").distinct()
+
+
 def realized_from(rows: DataFrame) -> DataFrame:
     """Realised (year, month) pairs of scoped rows or cells.
 

@@ -25,10 +25,13 @@ DEFAULTED_ATTRS = ("store", "region", "auditor", "manager", "supervisor", "state
 def distinct_postings(ledger: DataFrame) -> DataFrame:
     """One row per (src_file, src_row): a workbook loaded twice counts once.
 
-    Rows sharing both keys are identical copies, so any one of them is kept.
-    Distinct sheet rows with equal values stay separate postings.
+    Rows sharing both keys are identical copies in every column, so a plain
+    ``distinct`` over rows that include both keys keeps exactly one of them.
+    It runs as a hash aggregation with a map-side partial step, which also
+    collapses a large group of copies before the shuffle.  Distinct sheet
+    rows with equal values stay separate postings.
     """
-    return ledger.dropDuplicates(["src_file", "src_row"])
+    return ledger.distinct()
 
 
 def latest_branch_record(directory: DataFrame) -> DataFrame:
@@ -49,6 +52,18 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def branch_lookup(dim: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The join side of :func:`attach_branch`, with the broadcast decided once.
+
+    Build it once per run and pass it to :func:`attach_lookup` wherever
+    branch attributes are needed, so the directory is counted (and shipped)
+    a single time.
+    """
+    return sized_broadcast(
+        dim.select("branch_id", *[F.col(a).alias(f"_d_{a}") for a in BRANCH_ATTRS]),
+        cfg.broadcast_max_rows)
+
+
 def attach_branch(rows: DataFrame, dim: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Left-join branch attributes on ``branch_id`` with defaults and fallback code.
 
@@ -56,10 +71,13 @@ def attach_branch(rows: DataFrame, dim: DataFrame, cfg: ReportConfig = DEFAULT_C
     an unmapped branch or a null branch id gives ``cfg.missing_text``; a
     missing code becomes ``cfg.code_prefix`` plus the id (null for a null id).
     """
-    right = sized_broadcast(
-        dim.select("branch_id", *[F.col(a).alias(f"_d_{a}") for a in BRANCH_ATTRS]),
-        cfg.broadcast_max_rows)
-    joined = rows.join(right, "branch_id", "left")
+    return attach_lookup(rows, branch_lookup(dim, cfg), cfg)
+
+
+def attach_lookup(rows: DataFrame, lookup: DataFrame,
+                  cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """:func:`attach_branch` with a prepared :func:`branch_lookup`."""
+    joined = rows.join(lookup, "branch_id", "left")
     code = F.coalesce(F.col("_d_branch_code"),
                       F.concat(F.lit(cfg.code_prefix), F.col("branch_id").cast("string")))
     attrs = [code.alias("branch_code")] + [

@@ -26,13 +26,22 @@ class ReportPlan:
         self.cfg = cfg
         self._persisted: list[DataFrame] = []
 
+    @cached_property
+    def lookup(self) -> DataFrame:
+        """Current branch attributes as a join side, broadcast when proven small."""
+        return prepare.branch_lookup(prepare.latest_branch_record(self.directory), self.cfg)
+
     @cached_property
     def cells(self) -> DataFrame:
-        return base.scoped_cells(self.ledger, self.directory, self.cfg)
+        return base.scoped_cells(self.ledger, self.directory, self.cfg, self.lookup)
 
     @cached_property
     def realized(self) -> DataFrame:
-        return base.realized_from(self.cells)
+        # Once the cells are materialised they are the cheapest source; before
+        # that, a narrow ledger scan avoids a second de-duplicating shuffle.
+        if self._persisted:
+            return base.realized_from(self.cells)
+        return base.realized_months(self.ledger, self.lookup, self.cfg)
 
     @cached_property
     def comparable(self) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from budgetlens.config import DEFAULT_CONFIG, ReportConfig
 from budgetlens.operators import analytics, base, kpis, prepare, quality, summaries
 from budgetlens.operators import nesting
-from budgetlens.plans import export
+from budgetlens.plans import export, refresh
 from budgetlens.plans.report import ReportPlan
 from budgetlens.plans.workspace import run_folder
-from budgetlens.sources import read_directory, read_ledger
+from budgetlens.sources import read_directory, read_landed, read_ledger, workbooks
 
 
 def plan(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> ReportPlan:
@@ -274,3 +274,41 @@ def single_year_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_tables_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return export.export_tables(plan(spark, base_dir), run_folder(spark, "report_tables_export"))
+
+
+# ---- delivered workbooks ------------------------------------------------------
+def _decoded(spark: SparkSession, base_dir: str, role: str) -> DataFrame:
+    landed = read_landed(spark, base_dir)
+    selection = workbooks.select_workbooks(landed)
+    files = workbooks.chosen_files(landed, selection, role)
+    return workbooks.decode_workbooks(files, workbooks.ROLES[role][2])
+
+
+def workbook_file_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    selection = workbooks.select_workbooks(read_landed(spark, base_dir))
+    workbooks.report_unmatched(selection)
+    return selection
+
+
+def workbook_ledger_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return workbooks.typed_ledger_rows(_decoded(spark, base_dir, "ledger"))
+
+
+def workbook_branch_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return workbooks.typed_branch_rows(_decoded(spark, base_dir, "branches"))
+
+
+def workbook_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    return workbooks.quarantine({role: _decoded(spark, base_dir, role) for role in workbooks.ROLES})
+
+
+def branch_directory_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh.upsert_and_write(read_directory(spark, base_dir),
+                                    workbook_branch_ingest(spark, base_dir),
+                                    run_folder(spark, "branch_directory_upsert"))
+
+
+def ledger_append_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh.append_and_refresh(read_ledger(spark, base_dir), read_directory(spark, base_dir),
+                                      read_landed(spark, base_dir),
+                                      run_folder(spark, "ledger_append_refresh"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetlens.config import DEFAULT_CONFIG, ReportConfig
-from budgetlens.operators import analytics, base, kpis, prepare, quality, summaries
+from budgetlens.operators import analytics, base, kpis, prepare, quality, sampling, summaries
 from budgetlens.operators import nesting
 from budgetlens.plans import export, refresh
 from budgetlens.plans.report import ReportPlan
@@ -312,3 +312,22 @@ def ledger_append_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh.append_and_refresh(read_ledger(spark, base_dir), read_directory(spark, base_dir),
                                       read_landed(spark, base_dir),
                                       run_folder(spark, "ledger_append_refresh"))
+
+
+# ---- approximate views and sampling ---------------------------------------------
+def approx_branches_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sampling.approx_branches_per_month(plan(spark, base_dir).cells)
+
+
+def approx_expense_pct_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sampling.approx_expense_pct_quantiles(plan(spark, base_dir).branch_summary())
+
+
+def approx_frequent_expense_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sampling.frequent_expense_groups(plan(spark, base_dir).comparable)
+
+
+def audit_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows = scoped_postings(spark, base_dir).filter(~F.col("is_revenue")).select(
+        "src_file", "src_row", "auditor", "branch_id", "year", "month", "account_group", "actual")
+    return sampling.audit_sample(rows)

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from budgetlens.config import DEFAULT_CONFIG, ReportConfig
 from budgetlens.operators import nesting
 from budgetlens.plans.report import ReportPlan
 from budgetlens.plans.workspace import checkpoint_dir
@@ -126,3 +128,39 @@ def export_tables(plan: ReportPlan, root: str) -> DataFrame:
     written = {name: spark.read.parquet(f"{root.rstrip('/')}/{name}")
                .filter(F.col("year").isin(years)) for name in tables}
     return section_row_counts(written)
+
+
+def directory_fingerprint(directory: DataFrame) -> DataFrame:
+    """One row: an order-independent hash of every directory row, and the row count."""
+    h = F.xxhash64(*[F.col(c) for c in directory.columns])
+    return directory.agg(F.sum(h.cast("decimal(38,0)")).cast("string").alias("fingerprint"),
+                         F.count(F.lit(1)).alias("rows"))
+
+
+def refresh_tables(ledger: DataFrame, directory: DataFrame, root: str, years: list[int],
+                   cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rebuild the flat report tables under ``root`` for ``years`` only.
+
+    If the directory differs from the one the tables were last built with
+    (its fingerprint is stored beside them), every ledger year is rebuilt
+    instead.  A year's sections depend only on that year's postings and the
+    directory, so the ledger is filtered to the refreshed years before
+    planning.  Returns (section, year, rows) of the refreshed years.
+    """
+    spark = ledger.sparkSession
+    fp_path = f"{root.rstrip('/')}/_directory_fingerprint"
+    current = directory_fingerprint(directory).first()
+    try:
+        stored = spark.read.parquet(fp_path).first()
+    except AnalysisException:
+        stored = None
+    if stored is None or tuple(stored) != tuple(current):
+        years = [r["year"] for r in ledger.select("year").filter(F.col("year").isNotNull())
+                 .distinct().collect()]
+    if not years:
+        return spark.createDataFrame([], "section string, year int, rows bigint")
+    subset = ledger.filter(F.col("year").isin(years))
+    counts = export_tables(ReportPlan(subset, directory, cfg), root)
+    spark.createDataFrame([tuple(current)], "fingerprint string, rows long").write.mode(
+        "overwrite").parquet(fp_path)
+    return counts

@@ -331,3 +331,12 @@ def audit_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = scoped_postings(spark, base_dir).filter(~F.col("is_revenue")).select(
         "src_file", "src_row", "auditor", "branch_id", "year", "month", "account_group", "actual")
     return sampling.audit_sample(rows)
+
+
+def incremental_report_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the flat tables once, then refresh the years with postings since the cut-off."""
+    root = run_folder(spark, "incremental_report_refresh")
+    ledger, directory = read_ledger(spark, base_dir), read_directory(spark, base_dir)
+    export.refresh_tables(ledger, directory, root, [])
+    years = [r["year"] for r in years_to_refresh(spark, base_dir).collect()]
+    return export.refresh_tables(ledger, directory, root, years)

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetlens.config import DEFAULT_CONFIG, ReportConfig
-from budgetlens.operators import analytics, base, kpis, prepare, quality, sampling, summaries
+from budgetlens.operators import (
+    analytics, base, kpis, models, prepare, quality, sampling, summaries,
+)
 from budgetlens.operators import nesting
 from budgetlens.plans import export, refresh
 from budgetlens.plans.report import ReportPlan
-from budgetlens.plans.workspace import run_folder
+from budgetlens.plans.workspace import checkpoint_dir, run_folder
 from budgetlens.sources import read_directory, read_landed, read_ledger, workbooks
 
 
@@ -340,3 +342,23 @@ def incremental_report_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     export.refresh_tables(ledger, directory, root, [])
     years = [r["year"] for r in years_to_refresh(spark, base_dir).collect()]
     return export.refresh_tables(ledger, directory, root, years)
+
+
+# ---- forecasts, risk, anomalies and clusters --------------------------------------
+def revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = plan(spark, base_dir)
+    return models.revenue_forecast(p.cells, p.realized)
+
+
+def budget_overrun_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = plan(spark, base_dir)
+    return models.budget_overrun_risk(p.cells, p.realized)
+
+
+def expense_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.expense_anomaly_scores(scoped_postings(spark, base_dir))
+
+
+def branch_expense_mix_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return models.branch_expense_mix_clusters(plan(spark, base_dir).comparable)

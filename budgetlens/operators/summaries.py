@@ -24,18 +24,18 @@ BRANCH_ATTRS = ("branch_code", "store", "region", "auditor", "manager", "supervi
 def four_sums(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Exact revenue/expense actual and budget sums per key, plus kind flags.
 
-    ``carry`` columns depend functionally on the keys and ride along via
-    ``any_value`` instead of widening the grouping key.
+    ``carry`` columns depend functionally on the keys, so adding them to the
+    grouping key does not change the groups; it keeps the aggregation a hash
+    aggregation (carrying strings with ``any_value`` would force a sort-based one).
     """
     rev = F.col("is_revenue")
-    return rows.groupBy(*keys).agg(
+    return rows.groupBy(*keys, *carry).agg(
         F.sum(F.when(rev, F.col("actual"))).alias("_ra"),
         F.sum(F.when(rev, F.col("budget"))).alias("_rb"),
         F.sum(F.when(~rev, F.col("actual"))).alias("_ea"),
         F.sum(F.when(~rev, F.col("budget"))).alias("_eb"),
         F.bool_or(rev).alias("has_rev"),
         F.bool_or(~rev).alias("has_exp"),
-        *[F.any_value(c).alias(c) for c in carry],
     )
 
 

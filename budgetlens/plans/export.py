@@ -80,10 +80,16 @@ def section_row_counts(sections: dict[str, DataFrame]) -> DataFrame:
 
 
 def prepared_plan(plan: ReportPlan) -> tuple[ReportPlan, list[int]]:
-    """Validate, then checkpoint the in-scope cells; also return the exported years."""
-    years = [r["year"] for r in validate(plan)]
+    """Checkpoint the in-scope cells, then validate from them; return the exported years.
+
+    The checkpoint is internal (the session's checkpoint folder), so nothing
+    is written to the output before validation passes, and validation reads
+    the reduced cells instead of de-duplicating the ledger a second time.
+    """
     checkpoint_dir(plan.ledger.sparkSession)
-    return plan.persist(checkpoint=True), years
+    plan = plan.persist(checkpoint=True)
+    years = [r["year"] for r in validate(plan)]
+    return plan, years
 
 
 def year_reports(plan: ReportPlan) -> DataFrame:
@@ -100,7 +106,11 @@ def export_document(plan: ReportPlan, path: str,
     fails validation or the document would exceed ``max_rows`` section rows.
     """
     plan, years = prepared_plan(plan)
-    counts = section_row_counts(document_sections(plan)).agg(F.sum("rows")).first()[0] or 0
+    # Every section row comes from at least one cell, so seven times the cell
+    # count bounds the document; only near the limit are the rows counted.
+    counts = len(nesting.SECTION_KEYS) * plan.cells.count()
+    if counts > max_rows:
+        counts = section_row_counts(document_sections(plan)).agg(F.sum("rows")).first()[0] or 0
     if counts > max_rows:
         raise ExportError(f"the document would hold {counts} section rows (limit {max_rows}); "
                           "export the flat tables instead")

@@ -152,3 +152,17 @@ def auditor_portfolio(branches_exact: DataFrame) -> DataFrame:
     return s.select("year", "auditor", "branches", money("_ra").alias("revenue_actual"),
                     F.col("w.branch_id").alias("worst_branch_id"),
                     F.col("w.expense_pct").alias("worst_expense_pct"))
+
+
+def quarterly_branch_variance(scoped: DataFrame) -> DataFrame:
+    """Full-year revenue and expense against budget per year, branch and quarter.
+
+    Quarter reviews compare each branch with its plan over three months at a
+    time; months outside 1..12 are left out.  Variances as in the branch summary.
+    """
+    quarter = F.floor((F.col("month") - 1) / 3).cast("int") + 1
+    rows = _valid_month(scoped).withColumn("quarter", quarter)
+    s = four_sums(rows, ["year", "branch_id", "quarter"])
+    return s.select("year", "branch_id", "quarter", *_m4(s),
+                    variance_pct("_ra", "_rb").alias("revenue_variance_pct"),
+                    variance_pct("_ea", "_eb").alias("expense_variance_pct"))

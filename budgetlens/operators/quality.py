@@ -71,12 +71,12 @@ def fallback_code_branches(postings: DataFrame, dim: DataFrame,
 def ledger_quality_profile(ledger: DataFrame) -> DataFrame:
     """Per ledger year (null year included): stored rows, postings and defect counts.
 
-    One pass: copies are counted while the postings are de-duplicated.
+    One pass: copies are counted while the postings are de-duplicated.  Copies
+    are equal in every column, so grouping on the values as well as the keys
+    gives the same groups and keeps a hash aggregation.
     """
-    per = ledger.groupBy("src_file", "src_row").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.any_value(c).alias(c) for c in ("year", "branch_id", "month", "account_group",
-                                             "actual", "budget")])
+    values = ("year", "branch_id", "month", "account_group", "actual", "budget")
+    per = ledger.groupBy("src_file", "src_row", *values).agg(F.count(F.lit(1)).alias("copies"))
 
     def n(cond):
         return F.count(F.when(cond, 1)).cast("bigint")

@@ -33,37 +33,45 @@ def period_label(years: DataFrame, realized: DataFrame,
 def year_totals(years: DataFrame, scoped: DataFrame, realized: DataFrame) -> DataFrame:
     """Six unrounded totals per exported year, taken from the postings (or cells).
 
-    Comparable revenue/expense actual and budget, and the full-year budgets.
+    Comparable revenue/expense actual and budget, and the full-year budgets,
+    plus ``branch_count``: branches with a comparable revenue row.  Two
+    aggregation levels (per branch, then per year) give the count without a
+    distinct aggregate and without a second pass over the rows.
     """
     flagged = flag_realized(scoped, realized)
     rev, real = F.col("is_revenue"), F.col("realized")
-    t = flagged.groupBy("year").agg(
+    per_branch = flagged.groupBy("year", "branch_id").agg(
         F.sum(F.when(rev & real, F.col("actual"))).alias("revenue_actual"),
         F.sum(F.when(rev & real, F.col("budget"))).alias("revenue_budget"),
         F.sum(F.when(~rev & real, F.col("actual"))).alias("expense_actual"),
         F.sum(F.when(~rev & real, F.col("budget"))).alias("expense_budget"),
         F.sum(F.when(rev, F.col("budget"))).alias("revenue_budget_year"),
         F.sum(F.when(~rev, F.col("budget"))).alias("expense_budget_year"),
+        F.bool_or(rev & real).alias("_comparable_revenue"),
     )
+    t = per_branch.groupBy("year").agg(
+        *[F.sum(c).alias(c) for c in TOTALS],
+        F.count(F.when(F.col("_comparable_revenue") & F.col("branch_id").isNotNull(), 1))
+        .alias("branch_count"))
     # Exact decimal sums are kept in ``_exact_*`` for ratios; doubles are the output.
     joined = years.join(t, "year", "left")
     return joined.select("year", *[money(c).alias(c) for c in TOTALS],
+                         F.coalesce(F.col("branch_count"), F.lit(0)).cast("bigint")
+                         .alias("branch_count"),
                          *[F.coalesce(F.col(c), F.lit(0)).alias(f"_exact_{c}") for c in TOTALS])
 
 
-def year_kpis(totals: DataFrame, periods: DataFrame, branches: DataFrame) -> DataFrame:
+def year_kpis(totals: DataFrame, periods: DataFrame) -> DataFrame:
     """The fourteen-field key-figure record per exported year.
 
-    Ratios and the net result use the unrounded totals; the six totals and
-    the net result are rounded to 2 places (ties to even).
+    ``totals`` is :func:`year_totals`.  Ratios and the net result use the
+    unrounded totals; the six totals and the net result are rounded to 2
+    places (ties to even).
     """
-    counts = branches.groupBy("year").agg(F.count(F.lit(1)).alias("branch_count"))
-    t = (totals.join(periods.select("year", "period"), "year", "left")
-         .join(counts, "year", "left"))
+    t = totals.join(periods.select("year", "period"), "year", "left")
     e = {c: F.col(f"_exact_{c}") for c in TOTALS}
     return t.select(
-        "year", "period",
-        F.coalesce(F.col("branch_count"), F.lit(0)).cast("bigint").alias("branch_count"),
+        "year", "period", "branch_count",
         *[round2(c).alias(c) for c in TOTALS],
         safe_pct(e["expense_actual"], e["revenue_actual"]).alias("expense_pct"),
         safe_pct(e["expense_budget"], e["revenue_budget"]).alias("expense_budget_pct"),

@@ -105,7 +105,7 @@ class ReportPlan:
 
     def year_kpis(self) -> DataFrame:
         totals = kpis.year_totals(self.years, self.cells, self.realized)
-        return kpis.year_kpis(totals, self.period_label(), self.branch_summary())
+        return kpis.year_kpis(totals, self.period_label())
 
     def validation(self) -> DataFrame:
         return kpis.export_year_validation(self.years, self.cells, self.realized)

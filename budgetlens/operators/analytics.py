@@ -166,3 +166,17 @@ def quarterly_branch_variance(scoped: DataFrame) -> DataFrame:
     return s.select("year", "branch_id", "quarter", *_m4(s),
                     variance_pct("_ra", "_rb").alias("revenue_variance_pct"),
                     variance_pct("_ea", "_eb").alias("expense_variance_pct"))
+
+
+def branch_month_kpis(scoped: DataFrame) -> DataFrame:
+    """Full-year M4, expense ratio and both budget variances per year, branch and month.
+
+    The monthly drill-down of a branch: one row per month 1..12 with any
+    posting.  Grouping on (year, branch_id, month) keeps it one partial
+    hash aggregation and one shuffle, like the other monthly views.
+    """
+    s = four_sums(_valid_month(scoped), ["year", "branch_id", "month"])
+    return s.select("year", "branch_id", "month", *_m4(s),
+                    safe_pct("_ea", "_ra").alias("expense_pct"),
+                    variance_pct("_ra", "_rb").alias("revenue_variance_pct"),
+                    variance_pct("_ea", "_eb").alias("expense_variance_pct"))

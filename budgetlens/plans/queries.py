@@ -184,6 +184,10 @@ def quarterly_branch_variance(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.quarterly_branch_variance(plan(spark, base_dir).cells)
 
 
+def branch_month_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.branch_month_kpis(plan(spark, base_dir).cells)
+
+
 def auditor_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
     p = plan(spark, base_dir)
     return analytics.auditor_portfolio(summaries.branch_summary(p.comparable, exact=True))

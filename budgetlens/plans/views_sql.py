@@ -147,3 +147,20 @@ SELECT year, branch_id, CAST((month - 1) // 3 + 1 AS INTEGER) AS quarter,
         "sum(CASE WHEN NOT is_revenue THEN budget END)")} AS expense_variance_pct
 FROM scoped WHERE month BETWEEN 1 AND 12
 GROUP BY year, branch_id, CAST((month - 1) // 3 + 1 AS INTEGER)"""
+
+BRANCH_MONTH_KPIS_SQL = PREPARED_CTES + f"""
+SELECT year, branch_id, month,
+  {_d("sum(CASE WHEN is_revenue THEN actual END)")} AS revenue_actual,
+  {_d("sum(CASE WHEN is_revenue THEN budget END)")} AS revenue_budget,
+  {_d("sum(CASE WHEN NOT is_revenue THEN actual END)")} AS expense_actual,
+  {_d("sum(CASE WHEN NOT is_revenue THEN budget END)")} AS expense_budget,
+  {_pct("sum(CASE WHEN NOT is_revenue THEN actual END)",
+        "sum(CASE WHEN is_revenue THEN actual END)")} AS expense_pct,
+  {_pct("coalesce(sum(CASE WHEN is_revenue THEN actual END), 0) - "
+        "coalesce(sum(CASE WHEN is_revenue THEN budget END), 0)",
+        "sum(CASE WHEN is_revenue THEN budget END)")} AS revenue_variance_pct,
+  {_pct("coalesce(sum(CASE WHEN NOT is_revenue THEN actual END), 0) - "
+        "coalesce(sum(CASE WHEN NOT is_revenue THEN budget END), 0)",
+        "sum(CASE WHEN NOT is_revenue THEN budget END)")} AS expense_variance_pct
+FROM scoped WHERE month BETWEEN 1 AND 12
+GROUP BY year, branch_id, month"""

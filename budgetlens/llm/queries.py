@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from budgetlens.llm import (decontaminate, exact_dedup, ngram_join, substring_dedup, token_counts,
+from budgetlens.llm import (chat_paths, decontaminate, exact_dedup, ngram_join, substring_dedup, token_counts,
                             token_files)
 from budgetlens.llm.storage import shared_folder
 
@@ -62,3 +62,22 @@ def exact_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Size of each document in bytes and tokens, and whether it exceeds 4096 tokens."""
     return token_counts.count_tokens(read(spark, base, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
+def conversation_formats(conversations: DataFrame) -> DataFrame:
+    """Formats each conversation of ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``) as
+    a chain of replies in order of ``turn``, and returns digests of what the output reads back as."""
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    number = F.row_number().over(order)
+    messages = conversations.select(F.col("conv_id").alias("tree_id"), number.alias("message_id"),
+                                    (number - 1).alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
+    turns, learned = F.col("turns"), F.col("texts")
+    return (chat_paths.format_paths(messages)
+            .select(F.col("tree_id").alias("conv_id"), chat_paths.read_turns(F.col("formatted")).alias("turns"),
+                    chat_paths.read_learned(F.col("formatted"), F.col("learned")).alias("texts"),
+                    F.length("formatted").cast("bigint").alias("formatted_chars"))
+            .select("conv_id", F.size(turns).cast("bigint").alias("n_turns"),
+                    sha256(F.array_join(F.transform(turns, lambda t: F.concat(
+                        t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")).alias("turns_sha256"),
+                    F.length(F.array_join(learned, "")).cast("bigint").alias("loss_chars"),
+                    sha256(F.array_join(learned, "")).alias("loss_sha256"), "formatted_chars"))

@@ -180,3 +180,14 @@ def near_duplicates(docs: DataFrame, length: int = 5, similarity_pct: int = 80)
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("doc_id").isNull() | (F.col("n") == 0), F.col("doc_id"))
                     .otherwise(F.col("component_id")).alias("component_id")))
+
+
+def without_near_duplicates(docs: DataFrame, length: int = 5, similarity_pct: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, that of the smallest doc_id.
+
+    Of rows that repeat a doc_id one stays; rows without an id all stay.
+    """
+    groups = near_duplicates(docs, length, similarity_pct)
+    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
+    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .unionByName(docs.filter("doc_id is null")))

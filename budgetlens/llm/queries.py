@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from budgetlens.llm import (chat_paths, decontaminate, exact_dedup, ngram_join, substring_dedup, token_counts,
-                            token_files)
+from budgetlens.llm import (chat_paths, decontaminate, exact_dedup, language_id, mixing, ngram_join,
+                            substring_dedup, token_counts, token_files)
 from budgetlens.llm.storage import shared_folder
 
 
@@ -29,6 +29,30 @@ def sha256(text: Column) -> Column:
     return F.sha2(F.encode(text, "UTF-8"), 256)
 
 
+def language_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """The language of each document, by a network trained on four fifths of the labelled ones."""
+    docs = read(spark, base, "documents")
+    held_out = F.coalesce(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0, F.lit(False))
+    network = language_id.fit(docs.filter(~held_out).select("text", "lang"))
+    found = language_id.predict(docs, network, F.struct("doc_id", held_out.alias("held_out")))
+    return found.select("row.*", "lang_pred", "score")
+
+
+def source_mixture(spark: SparkSession, base: str) -> DataFrame:
+    """The documents of a mixture with twice as much long text as short, equal shares of the
+    languages in both, and equal shares of the sources in each language."""
+    return mixed_documents(read(spark, base, "documents")).select("doc_id", "domain", "lang", "source", "epoch")
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` mixed as in :func:`source_mixture`, with ``domain`` and ``epoch``; as many tokens as
+    ``docs`` hold, none of them more than twice."""
+    domain = F.when(F.length("text") >= 2000, "long").otherwise("short")
+    tokens = token_counts.token_count("text", vocabulary("piece_bpe_32k.model"))
+    return mixing.mix(docs.withColumn("domain", domain), ["domain", "lang", "source"],
+                      {("long",): 2.0, ("short",): 1.0}, tokens, max_epochs=2, seed=1)
+
+
 def token_boundaries(spark: SparkSession, base: str) -> DataFrame:
     """Where each document lies in the token files, read back from them."""
     folder = shared_folder(spark, "token-files")

@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from budgetlens.llm.textbytes import distinct_spans, slices, sliding, text_buffer
@@ -158,6 +158,14 @@ def _counter(path: str) -> PieceCounter:
     return PieceCounter(path)
 
 
+def token_count(text: Column | str, model_path: str) -> Column:
+    """Tokens of ``text`` as a column, for use beside other columns; see :func:`count_tokens`."""
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(_counter(model_path).count_texts(texts), "int64")
+
+    return F.arrow_udf(count, "bigint")(text)
+
+
 def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFrame:
     """Adds ``n_bytes``, ``n_tokens`` and ``over_limit`` to ``doc_id`` for each row of ``docs``.
 

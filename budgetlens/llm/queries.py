@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from budgetlens.llm import (chat_paths, decontaminate, exact_dedup, language_id, mixing, ngram_join,
-                            substring_dedup, token_counts, token_files)
+from budgetlens.llm import (chat_paths, decontaminate, disclosure, exact_dedup, language_id, mixing,
+                            ngram_join, substring_dedup, token_counts, token_files)
 from budgetlens.llm.storage import shared_folder
 
 
@@ -105,3 +105,20 @@ def conversation_formats(conversations: DataFrame) -> DataFrame:
                         t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")).alias("turns_sha256"),
                     F.length(F.array_join(learned, "")).cast("bigint").alias("loss_chars"),
                     sha256(F.array_join(learned, "")).alias("loss_sha256"), "formatted_chars"))
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """How many identifiers each document holds, and where they and the revealing words lie."""
+    found = disclosure.find_disclosures(read(spark, base, "documents"))
+    names = F.array(*map(F.lit, disclosure.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def of(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+    known = F.filter("spans", lambda s: s["kind"] < disclosure.KINDS.index("word"))
+    return found.select("doc_id", *[of(k).alias(f"n_{name}") for k, name in enumerate(disclosure.KINDS[:-1])],
+                        sha256(listed(known)).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -138,11 +138,15 @@ def set_links(docs: DataFrame, sizes: DataFrame, length: int, pct: int) -> DataF
     near = (rare.select("gram", F.col("set_id").alias("a"), F.col("n").alias("n_a")).join(centre, "gram")
             .filter((F.col("a") != F.col("b")) & _close(pct)).groupBy("a", "b").count()
             .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-    links = stored(_linked(near, sets, pct), "central-links")
+    # Every link leads to a heavier set, so the links are trees; following them leads to their roots.
+    group = stored(_linked(near, sets, pct), "central-links")
+    for _ in range(3):
+        ahead = group.select(F.col("a").alias("b"), F.col("b").alias("further"))
+        group = stored(group.join(ahead, "b", "left").select("a", F.coalesce("further", "b").alias("b")), "groups")
+    group = group.select(F.col("a").alias("set_id"), F.col("b").alias("root"))
 
-    group = components(links).select(F.col("node").alias("set_id"), "component")
     rows = stored(rare.join(group, "set_id", "left").select(
-        "gram", "set_id", "n", F.coalesce("component", "set_id").alias("group")), "grouped-grams")
+        "gram", "set_id", "n", F.coalesce("root", "set_id").alias("group")), "grouped-grams")
     main = (rows.groupBy("gram", "group").count().groupBy("gram")
             .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
             .filter("groups > 1").select("gram", "main"))
@@ -152,7 +156,8 @@ def set_links(docs: DataFrame, sizes: DataFrame, length: int, pct: int) -> DataF
     every = rows.select("gram", F.col("set_id").alias("b"), F.col("n").alias("n_b"), "group", "main")
     across = (other.join(every, "gram").filter(_close(pct)).filter("group != group_a and (group = main or a < b)")
               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return links.unionAll(_linked(across, sets, pct))
+    links = _linked(across, sets, pct)
+    return group.select(F.col("set_id").alias("a"), F.col("root").alias("b")).unionAll(links)
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, similarity_pct: int = 80) -> DataFrame:

@@ -17,7 +17,7 @@ from budgetlens.plans.report import ReportPlan
 from budgetlens.sources import workbooks
 from budgetlens.sources.tables import LANDED_SCHEMA
 from budgetlens.sources.xlsx import UnreadableWorkbook, sheet_rows
-from conftest import data_dir
+from table_checks import data_dir
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 REL = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'

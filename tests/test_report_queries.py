@@ -6,7 +6,7 @@ import pytest
 
 from budgetlens.plans import queries as Q
 from budgetlens.plans import report_sql as S
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 
 CASES = [
     ("latest_branch_record", Q.latest_branch_record, S.LATEST_BRANCH_RECORD_SQL),

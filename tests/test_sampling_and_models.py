@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from budgetlens.operators import models, sampling
 from budgetlens.plans import queries as Q
-from conftest import data_dir
+from table_checks import data_dir
 
 
 @pytest.fixture(scope="module")

@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 from budgetlens.llm.storage import stored
 
 _BUCKET_BITS = 52
+_SMALL_ROWS = 100_000
+
+
+def small(leaves: DataFrame) -> DataFrame:
+    """``leaves``, sent whole to every executor if a count proves them few, so that a source with a
+    large share of all rows is not gathered in one place; otherwise Spark splits such a source."""
+    return F.broadcast(leaves) if leaves.count() <= _SMALL_ROWS else leaves
 
 
 def _handed_down(nodes: DataFrame, parent: list[str]) -> DataFrame:
@@ -82,7 +89,7 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[tuple, float], tokens:
              .withColumn("whole", F.when(F.col("held") > 0, F.floor(F.col("budget") / F.col("held") + 1e-9)).otherwise(max_epochs))
              .withColumn("rest", F.greatest(F.col("budget") - F.col("whole") * F.col("held"), F.lit(0.0)))
              .select("leaf", "whole", "rest"))
-    given = stored(given, "leaf-budgets")
+    given = small(stored(given, "leaf-budgets"))
 
     def place(epoch: Column) -> Column:
         return F.xxhash64(F.lit(seed), epoch, "key")
@@ -98,7 +105,7 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[tuple, float], tokens:
     over = (drawn.join(buckets, ["leaf", "bucket"])
             .withColumn("held", F.col("before") + F.sum("tokens").over(running)).filter("held > rest")
             .groupBy("leaf").agg(F.min("place").alias("cut")))
-    given = given.join(over, "leaf", "left")
+    given = small(stored(given.join(over, "leaf", "left"), "leaf-cuts"))
 
     placed = docs.select(F.struct("*").alias("row"), leaf.alias("leaf"), key.alias("key")).join(given, "leaf")
     first = F.col("cut").isNull() | (place(F.col("whole")) < F.col("cut"))

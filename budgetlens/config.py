@@ -15,8 +15,8 @@ MONTH_NAMES = ("Jan", "Fev", "Mar", "Abr", "Mai", "Jun",
 # Account group (normalised) that holds sales revenue; every other group is expense.
 REVENUE_GROUPS = ("01-VENDAS DE MERCADORIAS",)
 
-# Branch codes and regions left out of every calculation (branches without
-# operation or mapping, or not comparable with the rest of the network).
+# Default of the scope filter: postings of branches with these codes, or in these regions, count
+# in no section, total or key figure.
 EXCLUDED_CODES = ("F2", "FAP", "F18", "F33", "GRA")
 EXCLUDED_REGIONS = ("N/D",)
 

@@ -19,6 +19,8 @@ from budgetlens.operators.prepare import sized_broadcast
 
 # Scale that makes the median absolute deviation a standard-deviation estimate.
 MAD_SCALE = 1.4826
+# The same for the mean absolute deviation, used where most peers are equal.
+MEAN_DEVIATION_SCALE = 1.2533
 # Robust z-score above which a posting is flagged for review.
 ANOMALY_THRESHOLD = 3.5
 
@@ -32,7 +34,8 @@ def revenue_forecast(cells: DataFrame, realized: DataFrame) -> DataFrame:
 
     Realised months contribute their actuals; each remaining month its budget
     scaled by the branch's run rate (actual over budget in the realised
-    months), or the plain budget when there is no budget to compare with.
+    months), or the plain budget when there is no budget to compare with. A
+    branch without any budget is expected to go on as in its posted months.
     """
     rev = _months(cells, realized).filter("is_revenue")
     real = F.col("realized")
@@ -44,7 +47,9 @@ def revenue_forecast(cells: DataFrame, realized: DataFrame) -> DataFrame:
         F.count_distinct(F.when(real, F.col("month"))).alias("realized_months"))
     a, b, rest = (F.col(c).cast("double") for c in ("_a", "_b", "_rest"))
     rate = F.when(b != 0, a / b)
-    forecast = a + rest * F.coalesce(rate, F.lit(1.0))
+    posted = F.col("realized_months")
+    forecast = (F.when((F.col("_year") == 0) & (posted > 0), a * 12 / posted)
+                .otherwise(a + rest * F.coalesce(rate, F.lit(1.0))))
     return s.select(
         "year", "branch_id", F.col("realized_months").cast("int").alias("realized_months"),
         money("_a").alias("revenue_actual_to_date"), money("_b").alias("revenue_budget_to_date"),
@@ -75,7 +80,8 @@ def budget_overrun_risk(cells: DataFrame, realized: DataFrame) -> DataFrame:
     """
     exp = _months(cells, realized).filter(~F.col("is_revenue"))
     monthly = exp.groupBy("year", "branch_id", "month").agg(
-        F.sum(F.when(F.col("realized"), F.col("actual") - F.col("budget"))).alias("_v"),
+        F.sum(F.when(
+            F.col("realized"), F.coalesce("actual", F.lit(0)) - F.coalesce("budget", F.lit(0)))).alias("_v"),
         F.bool_or("realized").alias("_real"))
     year_months = realized.filter(F.col("month").between(1, 12)).groupBy("year").agg(
         F.count(F.lit(1)).alias("_done"))
@@ -102,8 +108,8 @@ def expense_anomaly_scores(postings: DataFrame, broadcast_max_rows: int = 2_000_
     (across years).  The centre is the median and the scale the median
     absolute deviation, both from mergeable quantile sketches, so a hot
     branch never lands whole in one task.  Zero amounts (budget-only plan
-    rows) carry no spend and are left out.  A peer group without spread
-    gives a null score.
+    rows) carry no spend and are left out.  Where most peers are equal, the
+    mean absolute deviation is the scale; if all are, the score is null.
     """
     keys = ["branch_id", "account_group", "month"]
     rows = postings.filter(~F.col("is_revenue") & F.col("actual").isNotNull() & (F.col("actual") != 0)
@@ -115,9 +121,11 @@ def expense_anomaly_scores(postings: DataFrame, broadcast_max_rows: int = 2_000_
     centre = sized_broadcast(centre, broadcast_max_rows)
     dev = rows.join(centre, keys)
     spread = dev.groupBy(*keys).agg(
-        F.percentile_approx(F.abs(x - F.col("peer_median")), 0.5, 10_000).alias("peer_mad"))
+        F.percentile_approx(F.abs(x - F.col("peer_median")), 0.5, 10_000).alias("peer_mad"),
+        F.avg(F.abs(x - F.col("peer_median"))).alias("_mean_deviation"))
     scored = dev.join(sized_broadcast(spread, broadcast_max_rows), keys)
-    scale = F.col("peer_mad") * F.lit(MAD_SCALE)
+    scale = (F.when(F.col("peer_mad") > 0, F.col("peer_mad") * MAD_SCALE)
+             .otherwise(F.col("_mean_deviation") * MEAN_DEVIATION_SCALE))
     score = F.when(scale > 0, (x - F.col("peer_median")) / scale)
     return scored.select(
         "src_file", "src_row", "branch_id", "year", "month", "account_group", "actual",

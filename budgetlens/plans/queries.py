@@ -118,7 +118,10 @@ def year_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_year_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return plan(spark, base_dir).validation()
+    run = plan(spark, base_dir)
+    if run.years.isEmpty():
+        raise ValueError("the ledger has no year to export")
+    return run.validation()
 
 
 def branch_revenue_ranking(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,13 +50,15 @@ def append_workbook_rows(ledger: DataFrame, landed: DataFrame, root: str) -> Dat
     appends_path = _join(root, "ledger_appends")
     current = ledger
     if _table_exists(spark, appends_path):
-        current = ledger.unionByName(conform(spark.read.parquet(appends_path), LEDGER_SCHEMA))
+        current = ledger.unionByName(spark.read.schema(LEDGER_SCHEMA).parquet(appends_path)
+                              .select(LEDGER_SCHEMA.names))
     selection = workbooks.select_workbooks(landed)
     files = workbooks.chosen_files(landed, selection, "ledger")
     decoded = workbooks.decode_workbooks(files, workbooks.LEDGER_HEADERS)
     rows = workbooks.new_ledger_rows(workbooks.typed_ledger_rows(decoded), files, current)
     rows.write.mode("append").partitionBy("year").parquet(appends_path)
-    return ledger.unionByName(conform(spark.read.parquet(appends_path), LEDGER_SCHEMA))
+    return ledger.unionByName(spark.read.schema(LEDGER_SCHEMA).parquet(appends_path)
+                              .select(LEDGER_SCHEMA.names))
 
 
 def append_and_refresh(ledger: DataFrame, directory: DataFrame, landed: DataFrame, root: str,

@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     StructType, TimestampType,
 )
 
+from budgetlens.functions import nan_to_null
+
 MONEY = DecimalType(18, 4)
 
 LEDGER_SCHEMA = StructType([
@@ -54,12 +56,14 @@ BRANCH_ATTRS = ("branch_code", "store", "region", "auditor", "manager", "supervi
 
 
 def conform(df: DataFrame, schema: StructType, name: str = "table") -> DataFrame:
-    """Select and cast the declared columns; raise if any is missing."""
+    """Select and cast the declared columns, a NaN as null; raise if any is missing."""
     have = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in have]
     if missing:
         raise ValueError(f"{name}: missing column(s) {', '.join(missing)}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    floats = {name for name, kind in df.dtypes if kind in ("float", "double")}
+    return df.select([(nan_to_null(f.name) if f.name in floats else F.col(f.name))
+                      .cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def _table_path(base: str, name: str) -> str:

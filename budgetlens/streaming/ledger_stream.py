@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +31,6 @@ from budgetlens.operators.prepare import attach_lookup, in_scope, revenue_flag
 from budgetlens.plans.report import ReportPlan
 from budgetlens.sources.tables import LEDGER_SCHEMA, conform
 
-# How long a workbook may be delivered again; de-duplication state lives this long.
-REDELIVERY_WINDOW = "400 days"
-
 
 def read_ledger_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
     """Ledger rows of the Parquet files under ``folder`` as a stream, oldest file first."""
@@ -44,10 +40,13 @@ def read_ledger_stream(spark: SparkSession, folder: str, files_per_trigger: int
             .parquet(folder))
 
 
-def distinct_posting_stream(stream: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Drop every copy of a (src_file, src_row) already seen within the re-delivery window."""
-    return (stream.withWatermark("loaded_at", window)
-            .dropDuplicatesWithinWatermark(["src_file", "src_row"]))
+def distinct_posting_stream(stream: DataFrame) -> DataFrame:
+    """Drop every copy of a (src_file, src_row) already seen; no row is dropped for being late.
+
+    The state holds one key for each posting ever loaded. For large ledgers, set Spark's RocksDB
+    state store, which keeps it on disk.
+    """
+    return stream.dropDuplicates(["src_file", "src_row"])
 
 
 def scoped_stream(postings: DataFrame, lookup: DataFrame,
@@ -130,11 +129,3 @@ def start_kpi_refresh(postings: DataFrame, directory: DataFrame, ledger_table: s
     w = (postings.writeStream.outputMode("append").foreachBatch(refresh)
          .option("checkpointLocation", checkpoint))
     return (w.trigger(availableNow=True) if once else w).start()
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None

@@ -177,7 +177,7 @@ def fit(docs: DataFrame, label: str = "lang", rows_per_language: int = 500, text
     return train(texts, languages) if texts else None
 
 
-def keep_identified(docs: DataFrame, network: Network | None, least_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, network: Network | None, least_score: float = 0.3) -> DataFrame:
     """``docs`` without the rows of no recognised language: ``und``, or a score below ``least_score``."""
     known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)
     return predict(docs, network).filter(known).select("row.*")

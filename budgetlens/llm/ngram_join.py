@@ -14,6 +14,9 @@ Four steps keep the product small, and none of them loses a link:
 4. Near copies are not paired with one another. Every set is first compared with one central set
    that it shares most of those n-grams with. Afterwards only pairs from different groups are
    counted, which finds every link that still joins groups.
+5. Such a pair is dropped inside the join if the parities of its sets (how many n-grams fall on
+   each of 512 bits, odd or even) differ in more bits than similar sets of their sizes differ in
+   n-grams. Each n-gram that only one of them has changes one bit, so no similar pair is dropped.
 
 Overlaps are counted on the full sets before they link. N-grams are compared by 64-bit hashes.
 """
@@ -21,6 +24,8 @@ Overlaps are counted on the full sets before they link. N-grams are compared by
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +38,9 @@ from budgetlens.llm.storage import stored
 from budgetlens.llm.textbytes import mixed, slices, span_hashes, window_starts, word_sums, words_of
 
 
+PARITY_WORDS = 8
+
+
 def _sets(part: pa.RecordBatch, length: int) -> list[np.ndarray]:
     """The sorted n-gram hashes of each text; a text of fewer words has one n-gram."""
     words = words_of(part.column("text"), fold_case=True)
@@ -82,6 +90,14 @@ def _first_grams(length: int, pct: int):
     return first
 
 
+def _parities(sets: list[np.ndarray]) -> pa.Array:
+    """Of each set, whether an odd number of its n-grams falls on each of the parity bits."""
+    bits = 64 * PARITY_WORDS
+    odd = [np.bincount(mixed(s.view("uint64")) % np.uint64(bits), minlength=bits) & 1 for s in sets]
+    words = np.packbits(np.array(odd, dtype="uint8").reshape(-1, bits), axis=1).view("int64")
+    return pa.FixedSizeListArray.from_arrays(pa.array(words.ravel()), PARITY_WORDS).cast(pa.list_(pa.int64()))
+
+
 def _full_sets(length: int):
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,8 +106,8 @@ def _full_sets(length: int):
                 ends = np.cumsum([0, *map(len, sets)]).astype("int32")
                 grams = pa.array(np.concatenate([np.empty(0, "int64"), *sets]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("set_id"), pa.array(np.diff(ends).astype("int32")),
-                     pa.ListArray.from_arrays(pa.array(ends), grams)], ["set_id", "n", "grams"]
+                    [part.column("set_id"), pa.array(np.diff(ends).astype("int32")), _parities(sets),
+                     pa.ListArray.from_arrays(pa.array(ends), grams)], ["set_id", "n", "parity", "grams"]
                 ).filter(pc.equal(part.column("set_id"), pa.array(_set_ids(sets))))
     return full
 
@@ -110,6 +126,14 @@ def _close(pct: int):
     return 100 * F.least("n_a", "n_b") >= pct * F.greatest("n_a", "n_b")
 
 
+def _alike(pct: int):
+    """Whether the parities of two sets allow them to be similar: they then differ in at most
+    ``(1 - t) / (1 + t)`` of the sum of their sizes."""
+    differ = reduce(add, [F.bit_count(F.get("parity_a", F.lit(k)).bitwiseXOR(F.get("parity_b", F.lit(k))))
+                          for k in range(PARITY_WORDS)])
+    return differ * (100 + pct) <= (F.col("n_a") + F.col("n_b")) * (100 - pct)
+
+
 def set_links(docs: DataFrame, sizes: DataFrame, length: int, pct: int) -> DataFrame:
     """Links ``a``, ``b`` between different sets, enough to reach all that similar sets reach."""
     first = docs.mapInArrow(_first_grams(length, pct), "gram bigint, set_id bigint, n int")
@@ -120,7 +144,7 @@ def set_links(docs: DataFrame, sizes: DataFrame, length: int, pct: int) -> DataF
             .filter(F.col("count") >= 1 + F.floor(least * (100 - pct) / 150)).select("set_id"))
     chosen = (sizes.join(left, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
     texts = docs.join(chosen, "doc_id").select("set_id", "text")
-    sets = texts.mapInArrow(_full_sets(length), "set_id bigint, n int, grams array<bigint>")
+    sets = texts.mapInArrow(_full_sets(length), "set_id bigint, n int, parity array<bigint>, grams array<bigint>")
     sets = stored(sets.dropDuplicates(["set_id"]), "gram-sets")
 
     grams = sets.select("set_id", "n", F.explode("grams").alias("gram"))
@@ -150,11 +174,12 @@ def set_links(docs: DataFrame, sizes: DataFrame, length: int, pct: int) -> DataF
     main = (rows.groupBy("gram", "group").count().groupBy("gram")
             .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
             .filter("groups > 1").select("gram", "main"))
-    rows = rows.join(main, "gram")
+    rows = rows.join(main, "gram").join(sets.select("set_id", "parity"), "set_id")
     other = rows.filter("group != main").select("gram", F.col("set_id").alias("a"), F.col("n").alias("n_a"),
-                                                F.col("group").alias("group_a"))
-    every = rows.select("gram", F.col("set_id").alias("b"), F.col("n").alias("n_b"), "group", "main")
-    across = (other.join(every, "gram").filter(_close(pct)).filter("group != group_a and (group = main or a < b)")
+                                                F.col("group").alias("group_a"), F.col("parity").alias("parity_a"))
+    every = rows.select("gram", F.col("set_id").alias("b"), F.col("n").alias("n_b"), "group", "main",
+                        F.col("parity").alias("parity_b"))
+    across = (other.join(every, "gram").filter(_close(pct) & _alike(pct)).filter("group != group_a and (group = main or a < b)")
               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = _linked(across, sets, pct)
     return group.select(F.col("set_id").alias("a"), F.col("root").alias("b")).unionAll(links)

@@ -22,10 +22,6 @@ from budgetlens.plans.report import ReportPlan
 from budgetlens.plans.workspace import checkpoint_dir
 from budgetlens.sources.sinks import write_json_document, write_year_partitions
 
-# Largest number of section rows one JSON document may hold; above it, use
-# the flat tables, which scale with the cluster.
-DOCUMENT_MAX_ROWS = 20_000_000
-
 
 class ExportError(RuntimeError):
     """The export was refused: no year to export, or a year failed validation."""
@@ -59,14 +55,14 @@ def flat_sections(plan: ReportPlan) -> dict[str, DataFrame]:
 
 
 def document_sections(plan: ReportPlan) -> dict[str, DataFrame]:
-    """The sections keyed by document name, ranked where the report orders by a measure."""
+    """The sections keyed by document name."""
     return {
-        "filiais": nesting.ranked(plan.branch_summary(), "revenue_actual", "branch_id"),
+        "filiais": plan.branch_summary(),
         "meses": plan.monthly_summary(),
         "filiais_mes": plan.branch_month_summary(),
         "regionais": plan.region_summary(),
         "auditores": plan.auditor_summary(),
-        "grupos": nesting.ranked(plan.expense_group_summary(), "expense_actual", "account_group"),
+        "grupos": plan.expense_group_summary(),
         "grupos_filial": plan.branch_expense_groups(),
     }
 
@@ -94,30 +90,24 @@ def prepared_plan(plan: ReportPlan) -> tuple[ReportPlan, list[int]]:
 
 def year_reports(plan: ReportPlan) -> DataFrame:
     """One nested report row per exported year (no validation, no write)."""
-    return nesting.year_reports(plan.years, plan.year_kpis(), document_sections(plan))
+    sections = document_sections(plan)
+    sections["filiais"] = nesting.ranked(sections["filiais"], "revenue_actual", "branch_id")
+    sections["grupos"] = nesting.ranked(sections["grupos"], "expense_actual", "account_group")
+    return nesting.year_reports(plan.years, plan.year_kpis(), sections)
 
 
-def export_document(plan: ReportPlan, path: str,
-                    max_rows: int = DOCUMENT_MAX_ROWS) -> DataFrame:
+def export_document(plan: ReportPlan, path: str) -> DataFrame:
     """Write the multi-year JSON document to ``path``; return per-year section counts.
 
     With ``plan.cfg.year`` set, only that year is exported and it becomes the
     active year.  Raises :class:`ExportError` (writing nothing) when a year
-    fails validation or the document would exceed ``max_rows`` section rows.
+    fails validation.  The document may be of any size.
     """
     plan, years = prepared_plan(plan)
-    # Every section row comes from at least one cell, so seven times the cell
-    # count bounds the document; only near the limit are the rows counted.
-    counts = len(nesting.SECTION_KEYS) * plan.cells.count()
-    if counts > max_rows:
-        counts = section_row_counts(document_sections(plan)).agg(F.sum("rows")).first()[0] or 0
-    if counts > max_rows:
-        raise ExportError(f"the document would hold {counts} section rows (limit {max_rows}); "
-                          "export the flat tables instead")
-    reports = year_reports(plan).checkpoint(eager=True)
-    write_json_document(nesting.document_json(nesting.multi_year_document(reports)), path)
-    return (nesting.section_counts(reports)
-            .join(reports.select("year", F.col("meta.periodo").alias("period")), "year")
+    kpis = plan.year_kpis()
+    pieces = nesting.document_pieces(plan.years, kpis, document_sections(plan)).checkpoint(eager=True)
+    write_json_document(nesting.document_lines(pieces, years), path)
+    return (nesting.section_counts(pieces).join(kpis.select("year", "period"), "year")
             .select(F.col("year").cast("int").alias("year"),
                     (F.col("year") == F.lit(max(years))).alias("is_active"), "period",
                     "branch_rows", "month_rows", "branch_month_rows", "region_rows",

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_json_document(document_json: DataFrame, path: str) -> None:
-    """Write the one-row ``value`` column as a single UTF-8 JSON text file under ``path``.
+def write_json_document(lines: DataFrame, path: str) -> None:
+    """Write the ordered ``value`` lines of one JSON document as a single UTF-8 file under ``path``.
 
+    ``lines`` has one partition (see :func:`budgetlens.operators.nesting.document_lines`).
     Replaces the previous document at ``path``.  Spark's JSON generator
     writes non-ASCII text as is, so accents stay readable.
     """
-    (document_json.coalesce(1).write.mode("overwrite")
+    (lines.write.mode("overwrite")
      .option("compression", "none").option("encoding", "UTF-8").text(path))
 
 

@@ -11,7 +11,9 @@ import zipfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from budgetlens.operators import nesting
 from budgetlens.plans import export
 from budgetlens.plans.report import ReportPlan
 from budgetlens.sources import workbooks
@@ -138,6 +140,10 @@ def test_json_document_round_trip(spark):
                                                       reverse=True)
     for f in filiais:
         assert f["DESP_REAL"] == branches[f["ID_FILIAL"]].expense_actual
+    # It equals the document nested in memory, with every list in the same order.
+    nested = nesting.multi_year_document(export.year_reports(plan))
+    text = nested.select(F.to_json("document", {"ignoreNullFields": "false"})).first()[0]
+    assert doc == json.loads(text)
     # A rerun writes the same document.
     export.export_document(ReportPlan(read_ledger(spark, d), read_directory(spark, d)), out)
     part2 = [f for f in os.listdir(out) if f.startswith("part-")]

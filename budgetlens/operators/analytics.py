@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetlens.functions import money, safe_pct, variance_pct
-from budgetlens.operators.base import flag_realized
+from budgetlens.operators.base import comparable_from, flag_realized
 from budgetlens.operators.summaries import _m4, four_sums
 
 
@@ -78,6 +78,27 @@ def branch_like_for_like_growth(branches_exact: DataFrame, scoped: DataFrame,
                     safe_pct(F.coalesce(F.col("_ra"), F.lit(0)) - pa, pa).alias("growth_pct"))
 
 
+def region_year_over_year(scoped: DataFrame, realized: DataFrame) -> DataFrame:
+    """Comparable revenue per region against the same month numbers of the previous year.
+
+    Every revenue row counts once in its own year and once as prior revenue of
+    the next, so one aggregation gives both sums.  A region without a revenue
+    row in the year's realised months has no row for that year.
+    """
+    shifts = F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift")
+    rows = (scoped.filter(F.col("is_revenue")).select("year", "month", "region", "actual", shifts)
+            .withColumn("year", F.col("year") + F.col("_shift")))
+    own = F.col("_shift") == 0
+    s = (comparable_from(rows, realized).groupBy("year", "region")
+         .agg(F.count_if(own).alias("_rows"),
+              F.coalesce(F.sum(F.when(own, F.col("actual"))), F.lit(0)).alias("_ra"),
+              F.coalesce(F.sum(F.when(~own, F.col("actual"))), F.lit(0)).alias("_pa"))
+         .filter(F.col("_rows") > 0))
+    return s.select("year", "region", money("_ra").alias("revenue_actual"),
+                    money("_pa").alias("prior_revenue_actual"),
+                    safe_pct(F.col("_ra") - F.col("_pa"), F.col("_pa")).alias("growth_pct"))
+
+
 def year_end_projection(scoped: DataFrame, realized: DataFrame) -> DataFrame:
     """Per year and branch: actuals of realised months plus budgets of the others."""
     f = flag_realized(_valid_month(scoped), realized)

@@ -15,6 +15,8 @@ band miss (vanishingly unlikely), it is widened and the draw repeated.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,13 +72,15 @@ def uniform_key(seed: int, *cols: str) -> F.Column:
 
 
 def audit_sample(expense_rows: DataFrame, group: str = "auditor", rate: float = 0.01,
-                 seed: int = 17, keys: tuple[str, ...] = ("src_file", "src_row"),
+                 seed: int | None = None, keys: tuple[str, ...] = ("src_file", "src_row"),
                  width: float = 6.0, broadcast_max_rows: int = 2_000_000) -> DataFrame:
     """Exactly ``max(1, ceil(rate * k))`` uniformly drawn rows per value of ``group``.
 
     ``expense_rows`` must hold one row per posting, identified by ``keys``;
-    the draw is fixed by ``seed``.
+    ``seed`` repeats a draw, and without one every call draws anew, so nobody can
+    tell beforehand which postings will be checked.
     """
+    seed = secrets.randbits(62) if seed is None else seed
     keyed = expense_rows.withColumn("_u", uniform_key(seed, *keys))
     sizes = keyed.groupBy(group).agg(F.count(F.lit(1)).cast("double").alias("_k"))
     while True:

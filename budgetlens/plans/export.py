@@ -131,8 +131,12 @@ def export_tables(plan: ReportPlan, root: str) -> DataFrame:
 
 
 def directory_fingerprint(directory: DataFrame) -> DataFrame:
-    """One row: an order-independent hash of every directory row, and the row count."""
-    h = F.xxhash64(*[F.col(c) for c in directory.columns])
+    """One row: an order-independent hash of every directory row, and the row count.
+
+    The hash skips nulls, so which columns are null is hashed as well.
+    """
+    h = F.xxhash64(*[F.col(c) for c in directory.columns],
+                   *[F.col(c).isNull() for c in directory.columns])
     return directory.agg(F.sum(h.cast("decimal(38,0)")).cast("string").alias("fingerprint"),
                          F.count(F.lit(1)).alias("rows"))
 

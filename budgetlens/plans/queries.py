@@ -160,6 +160,11 @@ def branch_like_for_like_growth(spark: SparkSession, base_dir: str) -> DataFrame
         summaries.branch_summary(p.comparable, exact=True), p.cells, p.realized)
 
 
+def region_year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = plan(spark, base_dir)
+    return analytics.region_year_over_year(p.cells, p.realized)
+
+
 def year_end_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     p = plan(spark, base_dir)
     return analytics.year_end_projection(p.cells, p.realized)

@@ -164,3 +164,16 @@ SELECT year, branch_id, month,
         "sum(CASE WHEN NOT is_revenue THEN budget END)")} AS expense_variance_pct
 FROM scoped WHERE month BETWEEN 1 AND 12
 GROUP BY year, branch_id, month"""
+
+REGION_YEAR_OVER_YEAR_SQL = PREPARED_CTES + f""",
+months AS (SELECT DISTINCT year, month FROM comparable),
+now AS (
+  SELECT year, region, coalesce(sum(actual), 0) AS ra
+  FROM comparable WHERE is_revenue GROUP BY year, region),
+before AS (
+  SELECT m.year, s.region, sum(s.actual) AS pa
+  FROM scoped s JOIN months m ON m.year = s.year + 1 AND m.month = s.month
+  WHERE s.is_revenue GROUP BY m.year, s.region)
+SELECT now.year, now.region, {_d("ra")} AS revenue_actual, {_d("pa")} AS prior_revenue_actual,
+  {_pct("ra - coalesce(pa, 0)", "pa")} AS growth_pct
+FROM now LEFT JOIN before ON before.year = now.year AND before.region = now.region"""

@@ -9,7 +9,8 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from budgetlens.operators import models
+from budgetlens.operators import models, sampling
+from budgetlens.plans import export
 from budgetlens.sources import workbooks
 from budgetlens.sources.tables import LEDGER_SCHEMA
 from budgetlens.streaming import ledger_stream
@@ -74,3 +75,17 @@ def test_an_outlier_among_equal_peers_is_flagged(spark):
         F.when(F.col("id") == 3, 1_000_000).otherwise(100).cast("decimal(18,4)").alias("actual"))
     flagged = models.expense_anomaly_scores(rows).filter("is_anomaly").collect()
     assert [r.src_row for r in flagged] == [3]
+
+
+def test_directory_fingerprint_sees_a_value_moved_to_another_column(spark):
+    def of(*row):
+        return export.directory_fingerprint(spark.createDataFrame([row], "a string, b string")).first()
+    assert of("x", None) != of(None, "x") and of("x", None) == of("x", None)
+
+
+def test_audit_sample_is_repeatable_only_with_a_seed(spark):
+    rows = spark.range(2000).select(F.lit("f").alias("src_file"), F.col("id").alias("src_row"), F.lit("a").alias("auditor"))
+
+    def drawn(seed=None):
+        return {r.src_row for r in sampling.audit_sample(rows, seed=seed).collect()}
+    assert drawn(3) == drawn(3) and drawn() != drawn()

@@ -1,14 +1,16 @@
-"""Finds personal identifiers, and the words near them that give them away.
+"""Finds personal identifiers, and the words in their documents that give them away.
 
-E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern. A name beside
-an address can reveal as much as the address. How much, the corpus tells: with ``N`` documents,
-``n(e)`` of them holding identifier ``e``, ``n(t)`` word ``t`` and ``n(e, t)`` both close together,
+E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern. A name in the
+same document can reveal as much as the address. How much, the corpus tells: with ``N`` documents,
+``n(e)`` of them holding identifier ``e``, ``n(t)`` word ``t`` and ``n(e, t)`` both,
 
     disclosure = log(N n(e, t) / (n(e) n(t))) / log(N / n(e))
 
 is the share of the identifier's information that the word gives away: 0 for a word that says
-nothing, 1 for one that only stands with it. Words above ``remove_above`` are removed, those above
-``generalise_above`` reduced to their first letter. Only built-in functions run.
+nothing, 1 for one that only stands with it. A rare identifier has too few documents to tell, so the
+word's information is also taken from what the identifier belongs to (:func:`_wider`), and still
+divided by that of the identifier. Words from ``remove_above`` on are removed, those from
+``generalise_above`` on reduced to their first letter. Only built-in functions run.
 """
 
 from __future__ import annotations
@@ -28,10 +30,10 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9]){15,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-_WORD = r"(?<!\p{L})\p{L}{3,}+(?!\p{L})"
+_LETTER = r"\p{L}\p{M}"
 
 
-def found_spans(text: Column, pattern: str) -> Column:
+def found_spans(text: Column, pattern: str | Column) -> Column:
     """All matches of ``pattern``, from left to right, as structs ``start``, ``end`` and ``value``."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.transform(F.split(text, pattern, -1), F.length)
@@ -71,66 +73,97 @@ def identifiers(text: Column) -> Column:
     return F.concat(*map(passing, range(len(tests))))
 
 
-def _near(text: Column, span: Column, reach: int) -> Column:
-    """Whole words within ``reach`` characters of ``span``."""
-    low = F.greatest(span["start"] - reach, F.lit(0))
-    before = F.concat(F.when(low == 0, " ").otherwise("x"), F.substring(text, low + 1, span["start"] - low))
-    after = F.substring(text, span["end"] + 1, F.lit(reach + 1))
-    after = F.when(F.length(after) > reach, F.concat(F.substring(after, 1, reach), F.lit("x"))).otherwise(after)
+def _words(text: Column) -> Column:
+    """The different words of ``text``: runs of letters with their marks."""
+    return F.array_remove(F.array_distinct(F.split(text, f"[^{_LETTER}]+")), "")
 
-    def moved(words: Column, by: Column) -> Column:
-        return F.transform(words, lambda w: F.struct((w["start"] + by).alias("start"), (w["end"] + by).alias("end"),
-                                                     F.lower(w["value"]).alias("word")))
-    return F.concat(moved(found_spans(before, _WORD), low - 1), moved(found_spans(after, _WORD), span["end"]))
 
+def _wider(span: Column) -> Column:
+    """What an identifier counts as: itself, and what it shares with others, as ``kind:value``.
 
-def revealing_words(near: DataFrame, words: DataFrame, documents: int, least_share: float,
+    An e-mail address shares its name part and its domain, an IP address its network, a number all
+    but its last four digits, and every identifier its kind.
+    """
+    kind, value = span["kind"], F.lower(span["value"])
+    number = _digits(value)
+    parts = (F.when(kind == KINDS.index("email"), F.array(
+                value, F.regexp_extract(value, "^[^@]+@", 0), F.regexp_extract(value, "@.+$", 0)))
+             .when(kind == KINDS.index("ip"), F.array(value, F.regexp_extract(value, r"^.*\.", 0)))
+             .otherwise(F.array(number, F.concat(F.regexp_extract(number, "^(.*).{4}$", 1), F.lit("-")))))
+    return F.transform(F.concat(parts, F.array(F.lit(""))), lambda p: F.concat_ws(":", kind, p))
+
+
+def revealing_words(texts: DataFrame, words: DataFrame, documents: int, least_share: float,
                     least_documents: int) -> DataFrame:
-    """``entity``, ``word`` and ``disclosure`` for the words that give away at least ``least_share``.
+    """``digest``, ``word`` and ``disclosure`` for the words of ``texts`` that give away at least
+    ``least_share`` of an identifier in the same text.
 
-    A pair counts from ``least_documents`` documents on, of which not all may hold the same text:
-    what stands in one document only, or in its copies, is no evidence.
+    ``texts`` has ``digest``, ``copies``, ``text`` and ``base`` (its identifiers), ``words`` each
+    ``word`` of the corpus with ``n_t``. A pair counts from ``least_documents`` documents on, of which
+    not all may hold the same text: what stands in one text only is no evidence, unless the word is
+    part of the address itself.
+
+    As a pair stands in no more documents than its word or its entity, neither can reach the share
+    if it stands in more than ``N (n(e) / N) ** least_share`` documents. Such words and entities are
+    left out before they are paired, which changes no result.
     """
-    pairs = near.select("entity", "word", "document").distinct().groupBy("entity", "word").agg(
-        F.count("*").alias("both"), F.min("document.digest").alias("a"), F.max("document.digest").alias("b"))
-    holds = near.select("entity", "document").distinct().groupBy("entity").agg(F.count("*").alias("n_e"))
-    share = F.log(documents * F.col("both") / (F.col("n_e") * F.col("n_t"))) / F.log(documents / F.col("n_e"))
-    return (pairs.filter((F.col("both") >= least_documents) & (F.col("a") < F.col("b")))
-            .join(holds.filter(F.col("n_e") < documents), "entity").join(words, "word")
-            .select("entity", "word", F.least(share, F.lit(1.0)).alias("disclosure"))
+    known = texts.select("digest", "copies", F.explode(F.array_distinct(F.transform("base", lambda s: F.struct(
+        _wider(s).alias("wider"), F.when(s["kind"] == KINDS.index("email"), _words(F.lower(
+            F.regexp_extract(s["value"], "^[^@]+", 0)))).otherwise(F.array().cast("array<string>")).alias("names"))))).alias("e"))
+    known = known.select("digest", "copies", F.get("e.wider", F.lit(0)).alias("own"), "e.names", "e.wider")
+    held = stored(texts.select("copies", F.explode(F.array_distinct(F.flatten(F.transform("base", _wider)))).alias("entity"))
+                  .groupBy("entity").agg(F.sum("copies").alias("n_w")), "entities")
+    most = documents * F.pow(F.col("n_e") / documents, F.lit(least_share)) * (1 + 1e-9)
+    known = (known.join(held.select(F.col("entity").alias("own"), F.col("n_w").alias("n_e")), "own")
+             .filter(F.col("n_e") < documents).withColumn("most", most)
+             .select("digest", "copies", "own", "names", "n_e", "most", F.explode("wider").alias("entity"))
+             .join(held, "entity").filter("n_w <= most and (n_w >= {0} or entity = own)".format(int(least_documents))))
+    rare = (texts.select("digest", F.explode(_words(F.lower("text"))).alias("word")).join(words, "word"))
+    named = F.array_contains("names", F.col("word")) & (F.col("entity") == F.col("own"))
+    pairs = stored(known.join(rare, "digest").withColumn("named", named)
+                   .filter((F.col("n_t") <= F.col("most")) & (F.col("named") | (F.least("n_w", "n_t") >= least_documents)))
+                   .select("digest", "copies", "entity", "word", "n_e", "n_w", "n_t", "named"), "entity-words")
+
+    together = (pairs.groupBy("entity", "word", "digest").agg(F.first("copies").alias("copies"))
+                .groupBy("entity", "word").agg(F.sum("copies").alias("both"), F.count("*").alias("differing")))
+    share = F.log(documents * F.col("both") / (F.col("n_w") * F.col("n_t"))) / F.log(documents / F.col("n_e"))
+    return (pairs.join(together, ["entity", "word"])
+            .filter(F.col("named") | ((F.col("both") >= least_documents) & (F.col("differing") > 1)))
+            .groupBy("digest", "word").agg(F.max(F.least(share, F.lit(1.0))).alias("disclosure"))
             .filter(F.col("disclosure") >= least_share))
 
 
 def find_disclosures(docs: DataFrame, generalise_above: float = 0.8, remove_above: float = 0.95,
-                     reach: int = 40, least_documents: int = 3) -> DataFrame:
+                     least_documents: int = 2) -> DataFrame:
     """``doc_id``, ``digest`` (a hash of the text) and ``spans`` for each row of ``docs``.
 
     ``spans`` holds ``kind``, ``start``, ``end`` and ``action`` (``remove`` or ``generalise``), by
-    kind and place: every identifier, and every revealing word within ``reach`` characters of the
-    identifier that it reveals. A null text has none. Other columns are ignored.
+    kind and place: every identifier, and every word of the document that reveals one of them,
+    wherever it stands. A null text has none. Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.xxhash64("text").alias("digest"), text.alias("text"))
     rows = rows.withColumn("base", identifiers(F.col("text")))
-    near = F.flatten(F.transform("base", lambda s: F.transform(_near(F.col("text"), s, reach), lambda w: F.struct(
-        F.concat_ws(":", s["kind"], s["value"]).alias("entity"), w["word"].alias("word"),
-        w["start"].alias("start"), w["end"].alias("end")))))
-    found = stored(rows.select(F.struct("doc_id", "digest").alias("document"), "base", near.alias("near")), "identifiers")
-
-    close = found.select("document", F.explode("near").alias("n")).select("document", "n.*")
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("word"))
-    revealing = revealing_words(close, words.groupBy("word").agg(F.count("*").alias("n_t")), found.count(),
-                                generalise_above, least_documents)
+    found = stored(rows.withColumn("text", F.when(F.size("base") > 0, F.col("text"))), "identifiers")
+    texts = stored(found.filter("text is not null").groupBy("digest").agg(
+        F.count("*").alias("copies"), F.first("text").alias("text"), F.first("base").alias("base")), "identifier-texts")
+
+    words = docs.select(F.explode(_words(F.lower("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n_t"))
+    revealing = revealing_words(texts, words, found.count(), generalise_above, least_documents)
     action = F.when(F.col("disclosure") >= remove_above, "remove").otherwise("generalise")
-    more = (close.join(revealing, ["entity", "word"]).groupBy("document", "start", "end")
-            .agg(F.max(action).alias("action")).groupBy("document")
-            .agg(F.sort_array(F.collect_list(F.struct(
-                F.lit(KINDS.index("word")).alias("kind"), "start", "end", "action"))).alias("more")))
+    by_action = revealing.groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct("word", action))).alias("actions"))
+    # Each text is searched for its own revealing words, in the spelling it has them in.
+    forms = F.filter(_words(F.col("text")), lambda w: F.map_contains_key("actions", F.lower(w)))
+    pattern = F.concat(F.lit(f"(?<![{_LETTER}])(?:"), F.array_join(forms, "|"), F.lit(f")(?![{_LETTER}])"))
+    more = texts.join(by_action, "digest").select("digest", F.transform(
+        found_spans(F.col("text"), pattern), lambda s: F.struct(
+            F.lit(KINDS.index("word")).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+            F.element_at("actions", F.lower(s["value"])).alias("action"))).alias("more"))
     base = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"),
                                                   s["end"].alias("end"), F.lit("remove").alias("action")))
     free = F.filter("more", lambda w: ~F.exists("base", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
     spans = F.when(F.col("more").isNull(), base).otherwise(F.concat(base, free))
-    return found.join(more, "document", "left").select("document.*", spans.alias("spans"))
+    return found.drop("text").join(more, "digest", "left").select("doc_id", "digest", spans.alias("spans"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:

@@ -228,3 +228,16 @@ def test_revealing_words_are_masked(spark):
     out = {r.doc_id: r.text for r in disclosure.sanitise(table(spark, rows)).collect()}
     assert out[9] == rows[5][1] and out[99] is None
     assert "Zorbax" not in out[0] and "[email]" in out[0] and "the mail of" in out[0]
+
+
+def test_words_far_from_an_identifier_are_masked(spark):
+    filler = "the mail of now is here " * 20
+    rows = [(k, f"Zorbax {k} {filler} zor@bax.io") for k in range(2)]
+    rows += [(10 + k, f"Quimby {filler} desk{k}x@quim.org {k}") for k in range(2)]
+    rows += [(20, f"Vextor {filler} vextor@mail.net"), (21, f"Other {filler} b@mail.org")]
+    rows += [(k, f"{filler} {k}") for k in range(100, 1100)]
+    out = {r.doc_id: r.text for r in disclosure.sanitise(table(spark, rows)).collect()}
+    assert all("Zorbax" not in out[k] for k in range(2))
+    # Each of these addresses stands in one document; the domain or the address itself tells.
+    assert all("Quimby" not in out[10 + k] for k in range(2)) and "Vextor" not in out[20]
+    assert out[21] == f"Other {filler} [email]" and out[100] == rows[6][1]

@@ -23,6 +23,8 @@ MAD_SCALE = 1.4826
 MEAN_DEVIATION_SCALE = 1.2533
 # Robust z-score above which a posting is flagged for review.
 ANOMALY_THRESHOLD = 3.5
+# Postings equal in all of these are compared with each other.
+PEER_KEYS = ("branch_id", "account_group", "month")
 
 
 def _months(cells: DataFrame, realized: DataFrame) -> DataFrame:
@@ -101,29 +103,35 @@ def budget_overrun_risk(cells: DataFrame, realized: DataFrame) -> DataFrame:
                     F.round(prob, 4).alias("overrun_probability"))
 
 
+def _with_peers(rows: DataFrame, stats: DataFrame, broadcast_max_rows: int) -> DataFrame:
+    """``rows`` with the ``stats`` of their peer group; a null key matches a null key."""
+    side = stats.withColumnsRenamed({k: f"_{k}" for k in PEER_KEYS})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in PEER_KEYS]
+    return (rows.join(sized_broadcast(side, broadcast_max_rows), same)
+            .drop(*[f"_{k}" for k in PEER_KEYS]))
+
+
 def expense_anomaly_scores(postings: DataFrame, broadcast_max_rows: int = 2_000_000) -> DataFrame:
     """Robust z-score of each expense posting against its peers.
 
     Peers share the branch, the raw account group and the month of the year
-    (across years).  The centre is the median and the scale the median
-    absolute deviation, both from mergeable quantile sketches, so a hot
-    branch never lands whole in one task.  Zero amounts (budget-only plan
-    rows) carry no spend and are left out.  Where most peers are equal, the
-    mean absolute deviation is the scale; if all are, the score is null.
+    (across years); postings without a group, month or branch are peers of
+    each other.  The centre is the median and the scale the median absolute
+    deviation, both from mergeable quantile sketches, so a hot branch never
+    lands whole in one task.  Every expense posting gets a row.  A null or
+    zero amount (budget-only plan rows) carries no spend: its score is null
+    and it does not count as a peer.  Where most peers are equal, the mean
+    absolute deviation is the scale; if all are, the score is null.
     """
-    keys = ["branch_id", "account_group", "month"]
-    rows = postings.filter(~F.col("is_revenue") & F.col("actual").isNotNull() & (F.col("actual") != 0)
-                           & F.col("account_group").isNotNull() & F.col("branch_id").isNotNull()
-                           & F.col("month").isNotNull())
-    x = F.col("actual").cast("double")
-    centre = rows.groupBy(*keys).agg(F.percentile_approx(x, 0.5, 10_000).alias("peer_median"),
-                                     F.count(F.lit(1)).alias("peer_postings"))
-    centre = sized_broadcast(centre, broadcast_max_rows)
-    dev = rows.join(centre, keys)
-    spread = dev.groupBy(*keys).agg(
+    rows = postings.filter(~F.col("is_revenue"))
+    x = F.when(F.col("actual") != 0, F.col("actual").cast("double"))
+    centre = rows.groupBy(*PEER_KEYS).agg(F.percentile_approx(x, 0.5, 10_000).alias("peer_median"),
+                                          F.count(x).alias("peer_postings"))
+    dev = _with_peers(rows, centre, broadcast_max_rows)
+    spread = dev.groupBy(*PEER_KEYS).agg(
         F.percentile_approx(F.abs(x - F.col("peer_median")), 0.5, 10_000).alias("peer_mad"),
         F.avg(F.abs(x - F.col("peer_median"))).alias("_mean_deviation"))
-    scored = dev.join(sized_broadcast(spread, broadcast_max_rows), keys)
+    scored = _with_peers(dev, spread, broadcast_max_rows)
     scale = (F.when(F.col("peer_mad") > 0, F.col("peer_mad") * MAD_SCALE)
              .otherwise(F.col("_mean_deviation") * MEAN_DEVIATION_SCALE))
     score = F.when(scale > 0, (x - F.col("peer_median")) / scale)

@@ -103,6 +103,27 @@ def test_anomaly_scores_flag_by_threshold(spark, d):
     assert s.select("src_file", "src_row").distinct().count() == s.count()
 
 
+def test_every_expense_posting_gets_a_row(spark, d):
+    expense = Q.scoped_postings(spark, d).filter(~F.col("is_revenue"))
+    assert Q.expense_anomaly_scores(spark, d).count() == expense.count()
+
+
+def test_amounts_without_month_or_group_are_scored(spark):
+    # Made-up postings: ordinary amounts, one outlier, and two rows without spend.
+    amounts = [90.0, 95.0, 100.0, 105.0, 110.0, 1_000_000.0, 0.0, None]
+    rows = [("f", 10 * g + i, 1, 2025, month, group, x, False)
+            for g, (month, group) in enumerate([(None, "Rent"), (3, None), (None, None)])
+            for i, x in enumerate(amounts)]
+    postings = spark.createDataFrame(
+        rows, "src_file string, src_row bigint, branch_id bigint, year int, month int, "
+              "account_group string, actual double, is_revenue boolean")
+    got = {r.src_row: r for r in models.expense_anomaly_scores(postings).collect()}
+    assert set(got) == {r[1] for r in rows}
+    assert {k for k, r in got.items() if r.is_anomaly} == {5, 15, 25}
+    assert {k for k, r in got.items() if r.score is None} == {6, 7, 16, 17, 26, 27}
+    assert {r.peer_postings for r in got.values()} == {6}
+
+
 def test_clusters_cover_each_branch_once_per_year(spark, d):
     c = Q.branch_expense_mix_clusters(spark, d)
     assert c.groupBy("year", "branch_id").count().filter("count > 1").count() == 0

@@ -142,57 +142,66 @@ def expense_anomaly_scores(postings: DataFrame, broadcast_max_rows: int = 2_000_
         F.coalesce(F.abs(score) > F.lit(ANOMALY_THRESHOLD), F.lit(False)).alias("is_anomaly"))
 
 
-def expense_mix(comparable: DataFrame) -> DataFrame:
-    """Share of each normalised expense group in a branch's comparable actual expense."""
-    exp = comparable.filter(~F.col("is_revenue") & F.col("account_group").isNotNull())
-    g = exp.groupBy("year", "branch_id", normalize_key("account_group").alias("group")).agg(
-        F.sum("actual").cast("double").alias("_a"))
+def expense_mix(cells: DataFrame) -> DataFrame:
+    """Share of each normalised expense group in a branch's actual expense of the year.
+
+    Expense without a group is a group of its own (null).  The shares of a
+    branch whose expense is not positive in total are null.
+    """
+    g = cells.filter(~F.col("is_revenue")).groupBy(
+        "year", "branch_id", normalize_key("account_group").alias("group")).agg(
+        F.coalesce(F.sum("actual").cast("double"), F.lit(0.0)).alias("_a"))
     tot = Window.partitionBy("year", "branch_id")
-    with_total = g.withColumn("_t", F.sum("_a").over(tot))
-    return with_total.filter(F.col("_t") > 0).select(
-        "year", "branch_id", "group", (F.col("_a") / F.col("_t")).alias("share"))
+    return g.withColumn("_t", F.sum("_a").over(tot)).select(
+        "year", "branch_id", "group", F.when(F.col("_t") > 0, F.col("_a") / F.col("_t")).alias("share"))
 
 
-def branch_expense_mix_clusters(comparable: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Per year, k-means clusters of branches by their expense-group shares.
+def branch_expense_mix_clusters(cells: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """Per year, at most ``k`` clusters of branches by their expense-group shares.
 
-    Each branch is a vector of shares over the year's expense groups.
-    Returns the cluster, its size, and the branch's largest group and share.
+    Each branch is a vector of shares over the year's expense groups, and
+    k-means clusters them.  Branches whose expense is not positive in total
+    have no shares; they form the year's last cluster, with a null group and
+    share.  Returns the cluster, its size, and the branch's largest group and
+    share.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
+    if k < 2:
+        raise ValueError("k must be at least 2")
     # The mix is small (branches x groups x years) and read once per year:
     # checkpointing it cuts the lineage back to the ledger for every fit.
-    mix = expense_mix(comparable).checkpoint(eager=True)
-    top = (mix.groupBy("year", "branch_id")
-           .agg(F.max_by(F.struct("group", "share"), F.col("share")).alias("t")))
+    mix = expense_mix(cells).checkpoint(eager=True)
+    top = F.max_by(F.struct("group", "share"), F.col("share"))
     outs = []
     for year in [r["year"] for r in mix.select("year").distinct().orderBy("year").collect()]:
         m = mix.filter(F.col("year") == year)
-        groups = [r["group"] for r in m.select("group").distinct().orderBy("group").collect()]
-        wide = m.groupBy("branch_id").pivot("group", groups).agg(F.first("share")).fillna(0.0)
-        named = wide.select("branch_id", *[F.col(f"`{g}`").alias(f"g{i}")
-                                           for i, g in enumerate(groups)])
-        features = VectorAssembler(inputCols=[f"g{i}" for i in range(len(groups))],
-                                   outputCol="features").transform(named)
-        n = features.count()
-        if n >= 2:
-            model = KMeans(k=min(k, n), seed=seed, featuresCol="features",
+        shared, bare = m.filter("share is not null"), m.filter("share is null")
+        groups = [r["group"] for r in shared.select("group").distinct().orderBy("group").collect()]
+        shares = [F.sum(F.when(F.col("group").eqNullSafe(F.lit(g)), F.col("share")).otherwise(0.0))
+                  .alias(f"g{i}") for i, g in enumerate(groups)]
+        wide = shared.groupBy("branch_id").agg(top.alias("t"), *shares)
+        n, rest = wide.count(), bare.select("branch_id").distinct()
+        fitted = min(n, k if rest.isEmpty() else k - 1)
+        if fitted >= 2:
+            features = VectorAssembler(inputCols=[f"g{i}" for i in range(len(groups))],
+                                       outputCol="features").transform(wide)
+            model = KMeans(k=fitted, seed=seed, featuresCol="features",
                            predictionCol="cluster").fit(features)
-            pred = model.transform(features).select("branch_id", "cluster")
+            pred = model.transform(features).select("branch_id", "cluster", "t.group", "t.share")
         else:
-            pred = features.select("branch_id", F.lit(0).alias("cluster"))
-        outs.append(pred.select(F.lit(year).cast("int").alias("year"), "branch_id",
-                                F.col("cluster").cast("int").alias("cluster")))
+            pred = wide.select("branch_id", F.lit(0).alias("cluster"), "t.group", "t.share")
+        last = rest.select("branch_id", F.lit(fitted).alias("cluster"),
+                           F.lit(None).cast("string").alias("group"),
+                           F.lit(None).cast("double").alias("share"))
+        outs.append(pred.unionByName(last).select(F.lit(year).cast("int").alias("year"), "*"))
     if not outs:
-        return comparable.sparkSession.createDataFrame(
+        return cells.sparkSession.createDataFrame(
             [], "year int, branch_id bigint, cluster int, cluster_size bigint, "
                 "top_group string, top_group_share double")
-    clusters = reduce(DataFrame.unionByName, outs)
     size = Window.partitionBy("year", "cluster")
-    return (clusters.join(top, ["year", "branch_id"])
-            .select("year", "branch_id", "cluster",
-                    F.count(F.lit(1)).over(size).cast("bigint").alias("cluster_size"),
-                    F.col("t.group").alias("top_group"),
-                    F.round(F.col("t.share"), 4).alias("top_group_share")))
+    return reduce(DataFrame.unionByName, outs).select(
+        "year", "branch_id", F.col("cluster").cast("int").alias("cluster"),
+        F.count(F.lit(1)).over(size).cast("bigint").alias("cluster_size"),
+        F.col("group").alias("top_group"), F.round("share", 4).alias("top_group_share"))

@@ -377,4 +377,4 @@ def expense_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def branch_expense_mix_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpoint_dir(spark)
-    return models.branch_expense_mix_clusters(plan(spark, base_dir).comparable)
+    return models.branch_expense_mix_clusters(plan(spark, base_dir).cells)

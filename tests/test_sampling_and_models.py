@@ -128,3 +128,19 @@ def test_clusters_cover_each_branch_once_per_year(spark, d):
     c = Q.branch_expense_mix_clusters(spark, d)
     assert c.groupBy("year", "branch_id").count().filter("count > 1").count() == 0
     assert c.filter((F.col("cluster") < 0) | (F.col("cluster") > 3)).count() == 0
+
+
+def test_clusters_keep_branches_without_positive_expense(spark, d):
+    expense = Q.plan(spark, d).cells.filter(~F.col("is_revenue"))
+    c = Q.branch_expense_mix_clusters(spark, d)
+    assert c.count() == expense.select("year", "branch_id").distinct().count()
+    # Made-up cells: two kinds of mix, a reversal above the expense, and a branch without amounts.
+    rows = [(2025, b, g, x, False) for b, amounts in enumerate(
+        [(90.0, 10.0), (91.0, 9.0), (5.0, 95.0), (10.0, -50.0), (None, None)])
+        for g, x in zip(["Rent `A`", None], amounts)]
+    cells = spark.createDataFrame(rows, "year int, branch_id bigint, account_group string, "
+                                        "actual double, is_revenue boolean")
+    got = {r.branch_id: r for r in models.branch_expense_mix_clusters(cells, k=3).collect()}
+    assert got[0].cluster == got[1].cluster != got[2].cluster
+    assert [got[b].cluster for b in (3, 4)] == [2, 2] and got[3].top_group_share is None
+    assert got[2].top_group is None and got[2].top_group_share == 0.95

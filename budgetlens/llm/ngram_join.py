@@ -215,9 +215,12 @@ def near_duplicates(docs: DataFrame, length: int = 5, similarity_pct: int = 80)
 def without_near_duplicates(docs: DataFrame, length: int = 5, similarity_pct: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that of the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays; rows without an id all stay.
+    Rows that repeat a doc_id with another text are documents of their own; rows without an id all
+    stay.
     """
-    groups = near_duplicates(docs, length, similarity_pct)
+    known = docs.filter("doc_id is not null").select(
+        F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("doc_id"), "text", F.struct("*").alias("row"))
+    groups = near_duplicates(known, length, similarity_pct)
     kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return (known.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
             .unionByName(docs.filter("doc_id is null")))

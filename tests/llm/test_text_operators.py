@@ -241,3 +241,11 @@ def test_words_far_from_an_identifier_are_masked(spark):
     # Each of these addresses stands in one document; the domain or the address itself tells.
     assert all("Quimby" not in out[10 + k] for k in range(2)) and "Vextor" not in out[20]
     assert out[21] == f"Other {filler} [email]" and out[100] == rows[6][1]
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    rows = [(1, "one two three four five six"), (1, "red green blue black white grey"),
+            (1, "one two three four five six"), (2, "one two three four five six"), (None, "one two"), (None, "one two")]
+    out = ngram_join.without_near_duplicates(table(spark, rows))
+    assert ordered(out.select("doc_id", "text").collect()) == ordered([*rows[:2], *rows[4:]])
+    assert out.columns == ["doc_id", "text", "n"]

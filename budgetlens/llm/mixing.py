@@ -73,12 +73,12 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[tuple, float], tokens:
 
     ``tokens`` is the length of a row; ``budget`` counts in the same unit and is, if not given, what
     all rows hold. A leaf's last document is the last that fits its budget whole. Rows that repeat
-    a doc_id are taken or left together. A null level is a node of its own. Weights must be positive.
+    a doc_id are taken or left together; rows without one are drawn by their text. A null level is a node of its own. Weights must be positive.
     """
     if any(w <= 0 for w in weights.values()):
         raise ValueError("weights must be positive")
     leaf = F.struct(*levels)
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text:"), F.xxhash64("text").cast("string")))
     sizes = stored(docs.select(leaf.alias("leaf"), key.alias("key"),
                                F.coalesce(tokens.cast("double"), F.lit(0.0)).alias("tokens")), "document-sizes")
     leaves = stored(sizes.groupBy("leaf").agg(F.sum("tokens").alias("tokens")).select("leaf.*", "tokens"), "leaves")

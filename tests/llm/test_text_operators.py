@@ -249,3 +249,9 @@ def test_texts_that_share_an_id_are_told_apart(spark):
     out = ngram_join.without_near_duplicates(table(spark, rows))
     assert ordered(out.select("doc_id", "text").collect()) == ordered([*rows[:2], *rows[4:]])
     assert out.columns == ["doc_id", "text", "n"]
+
+
+def test_mixture_draws_rows_without_an_id(spark):
+    docs = spark.range(2000).selectExpr("cast(null as long) doc_id", "if(id < 1000, 'a', 'b') source", "concat('t', id) text")
+    out = mixing.mix(docs, ["source"], {}, F.lit(1), budget=1000)
+    assert {r.source: r["count"] for r in out.groupBy("source").count().collect()} == {"a": 500, "b": 500}

@@ -105,17 +105,18 @@ def train(texts: list[str], languages: list[str], epochs: int = 8, rate: float =
 
 def labelled_sample(docs: DataFrame, label: str, rows_per_language: int, text_chars: int, seed: int = 0
                     ) -> tuple[list[str], list[str]]:
-    """Texts and labels to learn from: about ``rows_per_language`` rows of each language, drawn by a
-    hash of the text, and of each a stretch of ``text_chars`` characters from a place drawn alike."""
+    """Texts and labels to learn from: about ``rows_per_language`` different texts of each language,
+    drawn by a hash of the text, and of each a stretch of ``text_chars`` characters from a place drawn alike."""
     known = docs.filter(F.col(label).isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = known.groupBy(label).count().collect()
+    counts = known.select(label, F.xxhash64("text").alias("digest")).distinct().groupBy(label).count().collect()
     if not counts:
         return [], []
     share = F.create_map(*[F.lit(x) for row in counts for x in (row[0], min(1.0, rows_per_language / row[1]))])
     drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     begin = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - text_chars, F.lit(1))) + 1
     rows = (known.filter(drawn < share[F.col(label)])
-            .select(F.substring("text", begin.cast("int"), F.lit(text_chars)).alias("text"), label)
+            .select(F.substring("text", begin.cast("int"), F.lit(text_chars)).alias("text"), label,
+                    F.xxhash64("text").alias("digest")).distinct()
             .orderBy(label, "text").collect())
     return [r[0] for r in rows], [r[1] for r in rows]
 

@@ -255,3 +255,11 @@ def test_mixture_draws_rows_without_an_id(spark):
     docs = spark.range(2000).selectExpr("cast(null as long) doc_id", "if(id < 1000, 'a', 'b') source", "concat('t', id) text")
     out = mixing.mix(docs, ["source"], {}, F.lit(1), budget=1000)
     assert {r.source: r["count"] for r in out.groupBy("source").count().collect()} == {"a": 500, "b": 500}
+
+
+def test_copies_count_once_in_training(spark):
+    rows = [(k, lang, f"{lang} text {k % 3}") for k in range(3000) for lang in ("aa", "bb")]
+    rows += [(k, "aa", f"another {k}") for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    texts, languages = language_id.labelled_sample(docs, "lang", 100, 50)
+    assert languages.count("bb") == 3 and 50 < languages.count("aa") < 150 and len(set(texts)) == len(texts)

@@ -78,25 +78,27 @@ def budget_overrun_risk(cells: DataFrame, realized: DataFrame) -> DataFrame:
     Monthly expense variances (actual minus budget) of the realised months
     give a mean and spread; the months still to come are modelled as
     independent draws, so the full-year variance is normal with mean
-    ``so_far + r * mean`` and deviation ``sd * sqrt(r)``.
+    ``so_far + r * mean`` and deviation ``sd * sqrt(r)``.  A branch with no
+    expense in a realised month has 0 months posted and a null probability.
     """
-    exp = _months(cells, realized).filter(~F.col("is_revenue"))
+    done = realized.filter(F.col("month").between(1, 12))
+    exp = flag_realized(cells.filter(~F.col("is_revenue")), done)
     monthly = exp.groupBy("year", "branch_id", "month").agg(
         F.sum(F.when(
-            F.col("realized"), F.coalesce("actual", F.lit(0)) - F.coalesce("budget", F.lit(0)))).alias("_v"),
-        F.bool_or("realized").alias("_real"))
-    year_months = realized.filter(F.col("month").between(1, 12)).groupBy("year").agg(
-        F.count(F.lit(1)).alias("_done"))
-    s = (monthly.filter("_real").groupBy("year", "branch_id").agg(
+            F.col("realized"), F.coalesce("actual", F.lit(0)) - F.coalesce("budget", F.lit(0)))).alias("_v"))
+    year_months = done.groupBy("year").agg(F.count(F.lit(1)).alias("_done"))
+    # Months that are not realised have a null variance, which the aggregates skip.
+    s = (monthly.groupBy("year", "branch_id").agg(
         F.sum("_v").cast("double").alias("variance_to_date"),
         F.avg(F.col("_v").cast("double")).alias("_mu"),
         F.stddev_samp(F.col("_v").cast("double")).alias("_sd"),
-        F.count(F.lit(1)).alias("months_posted"))
-        .join(F.broadcast(year_months), "year"))
-    r = (F.lit(12) - F.col("_done")).cast("double")
+        F.count("_v").alias("months_posted"))
+        .join(F.broadcast(year_months), "year", "left"))
+    r = (F.lit(12) - F.coalesce("_done", F.lit(0))).cast("double")
     mean = F.col("variance_to_date") + r * F.col("_mu")
     sd = F.coalesce(F.col("_sd"), F.lit(0.0)) * F.sqrt(r)
-    prob = F.when(sd > 0, normal_cdf(mean / sd)).otherwise(F.when(mean > 0, 1.0).otherwise(0.0))
+    prob = F.when(F.col("months_posted") > 0, F.when(sd > 0, normal_cdf(mean / sd))
+                  .otherwise(F.when(mean > 0, 1.0).otherwise(0.0)))
     return s.select("year", "branch_id", F.col("months_posted").cast("int").alias("months_posted"),
                     round2("variance_to_date").alias("variance_to_date"),
                     round2(mean).alias("expected_year_variance"),

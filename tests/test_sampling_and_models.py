@@ -144,3 +144,14 @@ def test_clusters_keep_branches_without_positive_expense(spark, d):
     assert got[0].cluster == got[1].cluster != got[2].cluster
     assert [got[b].cluster for b in (3, 4)] == [2, 2] and got[3].top_group_share is None
     assert got[2].top_group is None and got[2].top_group_share == 0.95
+
+
+def test_overrun_risk_has_every_branch_with_expense(spark):
+    # Made-up cells: branch 2 has only a month to come, and 2026 has no realised month.
+    cells = spark.createDataFrame(
+        [(2025, 1, 1, 110.0, 100.0, False), (2025, 2, 2, None, 50.0, False), (2026, 1, None, 5.0, 1.0, False)],
+        "year int, branch_id bigint, month int, actual double, budget double, is_revenue boolean")
+    realized = spark.createDataFrame([(2025, 1)], "year int, month int")
+    got = {(r.year, r.branch_id): (r.months_posted, r.overrun_probability)
+           for r in models.budget_overrun_risk(cells, realized).collect()}
+    assert got == {(2025, 1): (1, 1.0), (2025, 2): (0, None), (2026, 1): (0, None)}

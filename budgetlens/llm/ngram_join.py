@@ -1,16 +1,15 @@
 """Near duplicates: an exact Jaccard join of documents on their word n-grams.
 
-The incidence matrix of documents by n-grams is multiplied with its transpose in blocks: Spark
-deals the n-grams (columns) out, each block adds its part to the overlap counts of document
-pairs, and pairs below a bound that follows from their sizes are dropped. With a required
+Documents are joined on their rarest n-grams, and the overlap of each pair found is counted on
+their full sets. Pairs whose sizes rule out the similarity are dropped before. With a required
 similarity ``t``, a set of ``n`` n-grams has at most ``m = n - ceil(t n)`` that a similar set lacks.
-Four steps keep the product small, and none of them loses a link:
+Five steps keep the join small, and none of them loses a link:
 
 1. Equal sets are one row of the matrix.
 2. In the order of the n-gram hashes, two similar sets share at least ``k`` of their first
    ``m + k`` n-grams, ``k`` being that of the smaller set. Sets that share fewer with all others
    together leave; most documents do.
-3. Of those left, only each set's ``m + 1`` rarest n-grams are multiplied: similar sets share one.
+3. Of those left, only each set's ``m + 1`` rarest n-grams are joined: similar sets share one.
 4. Near copies are not paired with one another. Every set is first compared with one central set
    that it shares most of those n-grams with. Afterwards only pairs from different groups are
    counted, which finds every link that still joins groups.

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from budgetlens.llm import (chat_paths, decontaminate, disclosure, exact_dedup, language_id, mixing,
-                            ngram_join, substring_dedup, token_counts, token_files)
+from budgetlens.llm import (chat_paths, decontaminate, disclosure, exact_dedup, hard_negatives, language_id,
+                            license_scan, merkle, mixing, ngram_join, substring_dedup, token_counts, token_files)
 from budgetlens.llm.storage import shared_folder
 
 
@@ -122,3 +122,35 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
     known = F.filter("spans", lambda s: s["kind"] < disclosure.KINDS.index("word"))
     return found.select("doc_id", *[of(k).alias(f"n_{name}") for k, name in enumerate(disclosure.KINDS[:-1])],
                         sha256(listed(known)).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth row of ``vectors`` (``vec_id``, ``label``, ``embedding``)."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def license_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Where each document names a license, and which licenses its phrases and notices stand for."""
+    found = license_scan.find_licenses(read(spark, base, "documents"))
+    phrases = F.filter("matches", lambda m: m["phrase"])
+
+    def labels(matches: Column | str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    starts = F.transform(phrases, lambda m: m["first"])
+    return found.select("doc_id", "n_words", F.size(phrases).cast("bigint").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(phrases).alias("base_labels"), labels("matches").alias("labels"),
+                        F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"))
+
+
+def manifest_proofs(docs: DataFrame) -> DataFrame:
+    """Checks a second copy of each document's text (``text_now``) against the manifest of ``docs``,
+    one tree for each language."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    rows = docs.select("doc_id", "lang", merkle.row_digest(*fields, "text").alias("leaf"),
+                       merkle.row_digest(*fields, "text_now").alias("leaf_now"))
+    found = merkle.manifest(rows, "lang", "doc_id", F.col("leaf"))
+    return (found.withColumn("folded_root", merkle.folded(F.col("row.leaf_now"), "path"))
+            .select("row.doc_id", "row.leaf", "subroot", "root", merkle.digest(merkle.proof("path")).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+# Different words whose tokens a process remembers before it forgets them all.
+CACHED_WORDS = 400_000
+_LONG_BYTES = 256
 _BASE = 0x9E3779B97F4A7C13
 _MASK = (1 << 64) - 1
 
@@ -146,20 +150,25 @@ def sliding(operation: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def distinct_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray
-                   ) -> tuple[list[str], np.ndarray]:
-    """The different strings among byte spans of ``data``, and the number of each span's string.
+                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A key of each different string among byte spans of ``data``, a span that holds it, and the
+    number of each span's string.
 
-    Spans come in order and do not overlap. Strings are compared in full, not by hash.
+    Keys are 64-bit hashes. Long spans get a cryptographic one, as texts exist that are made to
+    collide in running sums.
     """
-    sizes = ends - starts
-    offsets = np.zeros(len(starts) + 1, dtype="int64")
-    np.cumsum(sizes, out=offsets[1:])
-    if offsets[-1] != len(data):
-        edges = np.zeros(len(data) + 1, dtype="int8")
-        edges[starts] += 1
-        np.subtract.at(edges, ends, 1)
-        data = data[np.cumsum(edges[:-1]).astype(bool)]
-    array = pa.Array.from_buffers(pa.large_string(), len(starts),
-                                  [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-    coded = array.dictionary_encode()
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
+    up, down = _powers(max(20, int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, dtype="uint64")
+    np.cumsum(_tables(b"", False)[1][data] * up[:len(data)], out=sums[1:])
+    keys = mixed((sums[ends] - sums[starts]) * down[starts])
+    for i in np.flatnonzero(ends - starts > _LONG_BYTES).tolist():
+        keys[i] = int.from_bytes(blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest())
+    return np.unique(keys, return_index=True, return_inverse=True)
+
+
+def span_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[str]:
+    """The strings of byte spans of ``data``."""
+    offsets = np.append(0, np.cumsum(ends - starts))
+    data = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)]
+    return pa.Array.from_buffers(pa.large_string(), len(starts),
+                                 [None, pa.py_buffer(offsets), pa.py_buffer(data)]).to_pylist()

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from budgetlens.llm.textbytes import distinct_spans, slices, sliding, text_buffer
+from budgetlens.llm.textbytes import CACHED_WORDS, distinct_spans, slices, sliding, span_texts, text_buffer
 
 _NONE = np.iinfo("int64").max
-_CACHED_WORDS = 1_000_000
 _SPACE = "▁"
 
 
@@ -73,7 +73,7 @@ class PieceCounter:
                 at, step = at + 1, step + 1
             self.slots[at], self.value[at] = key, (m, r)
             self.steps = max(self.steps, step)
-        self.known: dict[str, int] = {}
+        self.known: dict[int, int] = {}
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return ((keys.astype("uint64") * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype("int64")
@@ -143,13 +143,16 @@ class PieceCounter:
         first[1:] |= line[:-1]
         first[at[:-1]] = True
         starts = np.flatnonzero(first)
-        words, number = distinct_spans(data, starts, np.append(starts[1:], len(data)))
-        if len(self.known) > _CACHED_WORDS:
+        ends = np.append(starts[1:], len(data))
+        keys, first, number = distinct_spans(data, starts, ends)
+        each = np.fromiter(map(self.known.get, keys.tolist(), repeat(-1)), "int64", len(keys))
+        fresh = np.flatnonzero(each < 0)
+        if len(fresh):
+            each[fresh] = self.count_words(span_texts(data, starts[first[fresh]], ends[first[fresh]]))
+            self.known.update(zip(keys[fresh].tolist(), each[fresh].tolist()))
+        if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        fresh = [w for w in words if w not in self.known]
-        if fresh:
-            self.known.update(zip(fresh, self.count_words(fresh).tolist()))
-        each = np.fromiter(map(self.known.__getitem__, words), "int64", len(words))[number]
+        each = each[number]
         return np.add.reduceat(each, np.searchsorted(starts, at[:-1])) * full
 
 
@@ -161,7 +164,9 @@ def _counter(path: str) -> PieceCounter:
 def token_count(text: Column | str, model_path: str) -> Column:
     """Tokens of ``text`` as a column, for use beside other columns; see :func:`count_tokens`."""
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(_counter(model_path).count_texts(texts), "int64")
+        parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]))
+        counts = [_counter(model_path).count_texts(part.column(0)) for part in parts]
+        return pa.array(np.concatenate([np.empty(0, "int64"), *counts]), "int64")
 
     return F.arrow_udf(count, "bigint")(text)
 

@@ -19,10 +19,12 @@ the run that finished, so lost executors leave no wrong data.
 from __future__ import annotations
 
 import os
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +32,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from budgetlens.llm.textbytes import ASCII_SPACE, distinct_spans, slices, text_buffer
+from budgetlens.llm.textbytes import ASCII_SPACE, CACHED_WORDS, distinct_spans, slices, span_texts, text_buffer
 
 MAGIC = b"EFTOKEN1"
 STEP = 256
-_CACHED_WORDS = 500_000
 
 
 class EliasFano:
@@ -137,11 +138,27 @@ class TokenFile:
         return self._ids
 
 
+class Growing:
+    """An array that grows at its end, copied only when its room has doubled."""
+
+    def __init__(self, kind: str):
+        self.room, self.size = np.empty(1024, kind), 0
+
+    def extend(self, values: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.room):
+            self.room = np.concatenate([self.room[:self.size], np.empty(2 * end - self.size, self.room.dtype)])
+        self.room[self.size:end] = values
+        self.size = end
+
+
 class WordTokenizer:
     """Encodes texts with a ``tokenizers`` file, each different word once.
 
     Made for tokenizers that split at white space and after runs of letters, so that a word's ids
     do not depend on its neighbours. Marks that the tokenizer's special strings use never cut.
+    A new word of ASCII letters goes straight to the tokenizer's model, which is all that is left to do
+    if letters stay together and at most change case.
     """
 
     def __init__(self, path: str):
@@ -150,6 +167,11 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        letters = string.ascii_letters
+        seen = letters if self.tokenizer.normalizer is None else self.tokenizer.normalizer.normalize_str(letters)
+        cut = [] if self.tokenizer.pre_tokenizer is None else self.tokenizer.pre_tokenizer.pre_tokenize_str(seen)
+        self.folds_case = seen == letters.lower()
+        self.direct = seen in (letters, letters.lower()) and [piece for piece, _ in cut] == [seen]
         self.size = self.tokenizer.get_vocab_size()
         self.letter, self.mark, self.space = (np.zeros(256, dtype=bool) for _ in range(3))
         self.letter[[b for b in range(128) if chr(b).isalpha()]] = True
@@ -158,16 +180,20 @@ class WordTokenizer:
         self.reset()
 
     def reset(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.ends = [np.empty(0, "uint32")], [np.zeros(1, "int64")]
-
-    def _learn(self, words: list[str]) -> None:
-        coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        ids = [x.ids for x in coded]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.ids = [np.concatenate([*self.ids, *(np.array(x, "uint32") for x in ids)])]
+        self.known: dict[int, int] = {}
+        self.ids, self.ends = Growing("uint32"), Growing("int64")
+        self.ends.extend(np.zeros(1, "int64"))
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        if self.direct and words[0].isascii() and words[0].isalpha():
+            tokenize = self.tokenizer.model.tokenize
+            ids = [[t.id for t in tokenize(w.lower() if self.folds_case else w)] for w in words]
+        else:
+            ids = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.known.update(zip(keys.tolist(), range(len(self.known), len(self.known) + len(words))))
         sizes = np.fromiter(map(len, ids), "int64", len(ids))
-        self.ends = [np.concatenate([self.ends[0], self.ends[0][-1] + np.cumsum(sizes)])]
+        self.ends.extend(self.ids.size + np.cumsum(sizes))
+        self.ids.extend(np.fromiter(chain.from_iterable(ids), "uint32", sizes.sum()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text begins, with the end of the last."""
@@ -182,16 +208,21 @@ class WordTokenizer:
         first[1:] &= ~word[:-1] | cut[1:-1]
         last[:-1] &= ~word[1:] | cut[1:-1]
         starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-        words, number = distinct_spans(data, starts, ends)
-        if len(self.known) > _CACHED_WORDS:
-            self.reset()
-        if fresh := [w for w in words if w not in self.known]:
-            self._learn(fresh)
-        entry = np.fromiter(map(self.known.__getitem__, words), "int64", len(words))[number]
-        sizes = self.ends[0][entry + 1] - self.ends[0][entry]
+        keys, first, number = distinct_spans(data, starts, ends)
+        fresh = np.flatnonzero(np.fromiter(map(self.known.__contains__, keys.tolist()), bool, len(keys)) == 0)
+        new = span_texts(data, starts[first[fresh]], ends[first[fresh]])
+        plain = np.fromiter((w.isascii() and w.isalpha() for w in new), bool, len(new))
+        for group in (plain, ~plain):
+            if group.any():
+                self._learn(keys[fresh[group]], list(compress(new, group)))
+        entry = np.fromiter(map(self.known.__getitem__, keys.tolist()), "int64", len(keys))[number]
+        begin = self.ends.room[entry]
+        sizes = self.ends.room[entry + 1] - begin
         out = np.append(0, np.cumsum(sizes))
-        place = np.arange(out[-1]) + np.repeat(self.ends[0][entry] - out[:-1], sizes)
-        return self.ids[0][place], out[np.searchsorted(starts, at)]
+        ids = self.ids.room[np.arange(out[-1]) + np.repeat(begin - out[:-1], sizes)]
+        if len(self.known) > CACHED_WORDS:
+            self.reset()
+        return ids, out[np.searchsorted(starts, at)]
 
 
 @lru_cache(maxsize=2)

@@ -11,6 +11,8 @@ revenue posting even when the month nets negative.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +25,23 @@ from budgetlens.operators.prepare import (
 CELL_KEYS = ("year", "branch_id", "month", "account_group")
 
 
-def ledger_cells(ledger: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Distinct postings with a year, summed per (year, branch, month, group)."""
+def by_calendar(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``df``, broadcast if its rows are bounded by the calendar, not multiplied by ``by``."""
+    return df if by else F.broadcast(df)
+
+
+def ledger_cells(ledger: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG,
+                 by: Sequence[str] = ()) -> DataFrame:
+    """Distinct postings with a year, summed per (year, branch, month, group).
+
+    ``by``, here and in every other operator, names columns that tell independent
+    ledgers apart, such as deliveries that are reported side by side.
+    """
     rows = ledger.filter(F.col("year").isNotNull())
     if cfg.year is not None:
         rows = rows.filter(F.col("year") == F.lit(int(cfg.year)))
-    rows = distinct_postings(rows.select("src_file", "src_row", *CELL_KEYS, "actual", "budget"))
-    return rows.groupBy(*CELL_KEYS).agg(
+    rows = distinct_postings(rows.select(*by, "src_file", "src_row", *CELL_KEYS, "actual", "budget"))
+    return rows.groupBy(*by, *CELL_KEYS).agg(
         F.sum("actual").alias("actual"),
         F.sum("budget").alias("budget"),
         F.coalesce(F.bool_or(F.col("actual") > 0), F.lit(False)).alias("has_positive"),
@@ -38,14 +50,15 @@ def ledger_cells(ledger: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataF
 
 
 def scoped_cells(ledger: DataFrame, directory: DataFrame,
-                 cfg: ReportConfig = DEFAULT_CONFIG, lookup: DataFrame | None = None) -> DataFrame:
+                 cfg: ReportConfig = DEFAULT_CONFIG, lookup: DataFrame | None = None,
+                 by: Sequence[str] = ()) -> DataFrame:
     """In-scope cells with branch attributes and ``is_revenue``.
 
     ``lookup`` is a prepared :func:`branch_lookup`; built from ``directory`` if absent.
     """
     if lookup is None:
-        lookup = branch_lookup(latest_branch_record(directory), cfg)
-    cells = attach_lookup(ledger_cells(ledger, cfg), lookup, cfg)
+        lookup = branch_lookup(latest_branch_record(directory, by), cfg, by)
+    cells = attach_lookup(ledger_cells(ledger, cfg, by), lookup, cfg, by)
     return in_scope(cells, cfg).withColumn("is_revenue", revenue_flag("account_group", cfg))
 
 
@@ -68,29 +81,29 @@ def realized_months(ledger: DataFrame, lookup: DataFrame,
     return in_scope(attach_lookup(branches, lookup, cfg), cfg).select("year", "month").distinct()
 
 
-def realized_from(rows: DataFrame) -> DataFrame:
+def realized_from(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Realised (year, month) pairs of scoped rows or cells.
 
     Works on postings (``actual > 0``) and on cells (``has_positive``).
     """
     positive = F.col("has_positive") if "has_positive" in rows.columns else (F.col("actual") > 0)
     return (rows.filter(F.col("is_revenue") & positive & F.col("month").isNotNull())
-            .select("year", "month").distinct())
+            .select(*by, "year", "month").distinct())
 
 
-def flag_realized(rows: DataFrame, realized: DataFrame) -> DataFrame:
+def flag_realized(rows: DataFrame, realized: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``realized``: the row's (year, month) is a realised month.
 
     ``realized`` holds at most one row per calendar month of the ledger's
     span -- its size does not grow with the volume of postings -- so it is
     broadcast.
     """
-    months = F.broadcast(realized.select("year", "month", F.lit(True).alias("realized")))
-    return (rows.join(months, ["year", "month"], "left")
+    months = by_calendar(realized.select(*by, "year", "month", F.lit(True).alias("realized")), by)
+    return (rows.join(months, [*by, "year", "month"], "left")
             .select(*rows.columns, F.coalesce(F.col("realized"), F.lit(False)).alias("realized")))
 
 
-def comparable_from(rows: DataFrame, realized: DataFrame) -> DataFrame:
+def comparable_from(rows: DataFrame, realized: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows (postings or cells) whose (year, month) is realised."""
-    months = F.broadcast(realized.select("year", "month"))
-    return rows.join(months, ["year", "month"], "left_semi").select(*rows.columns)
+    months = by_calendar(realized.select(*by, "year", "month"), by)
+    return rows.join(months, [*by, "year", "month"], "left_semi").select(*rows.columns)

@@ -2,35 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetlens.config import DEFAULT_CONFIG, ReportConfig
 from budgetlens.functions import money, month_name, round2, safe_pct, variance_pct
-from budgetlens.operators.base import flag_realized
+from budgetlens.operators.base import by_calendar, flag_realized
 
 TOTALS = ("revenue_actual", "revenue_budget", "expense_actual", "expense_budget",
           "revenue_budget_year", "expense_budget_year")
 
 
-def period_label(years: DataFrame, realized: DataFrame,
-                 cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """'<first>-<last> <year>' from the realised months, or the bare year.
+def span_label(names: Sequence[str]) -> Column:
+    """'<first>-<last> <year>' from ``first_month``, ``last_month`` and ``year``, or the bare year.
 
     Gaps are not shown.  A realised month outside 1..12 leaves the label null.
     """
-    span = realized.groupBy("year").agg(F.min("month").alias("first_month"),
+    year = F.col("year").cast("string")
+    label = F.concat(month_name("first_month", names), F.lit("-"), month_name("last_month", names),
+                     F.lit(" "), year)
+    return F.when(F.col("first_month").isNull(), year).otherwise(label)
+
+
+def period_label(years: DataFrame, realized: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG,
+                 by: Sequence[str] = ()) -> DataFrame:
+    """The comparable period of each exported year, as :func:`span_label` writes it."""
+    span = realized.groupBy(*by, "year").agg(F.min("month").alias("first_month"),
                                          F.max("month").alias("last_month"))
-    y = years.join(F.broadcast(span), "year", "left")
-    label = F.concat(month_name("first_month", cfg.month_names), F.lit("-"),
-                     month_name("last_month", cfg.month_names), F.lit(" "),
-                     F.col("year").cast("string"))
-    period = (F.when(F.col("first_month").isNull(), F.col("year").cast("string"))
-              .otherwise(label))
-    return y.select("year", "first_month", "last_month", period.alias("period"))
+    y = years.join(by_calendar(span, by), [*by, "year"], "left")
+    return y.select(*by, "year", "first_month", "last_month", span_label(cfg.month_names).alias("period"))
 
 
-def year_totals(years: DataFrame, scoped: DataFrame, realized: DataFrame) -> DataFrame:
+def year_totals(years: DataFrame, scoped: DataFrame, realized: DataFrame,
+                by: Sequence[str] = ()) -> DataFrame:
     """Six unrounded totals per exported year, taken from the postings (or cells).
 
     Comparable revenue/expense actual and budget, and the full-year budgets,
@@ -38,9 +44,9 @@ def year_totals(years: DataFrame, scoped: DataFrame, realized: DataFrame) -> Dat
     aggregation levels (per branch, then per year) give the count without a
     distinct aggregate and without a second pass over the rows.
     """
-    flagged = flag_realized(scoped, realized)
+    flagged = flag_realized(scoped, realized, by)
     rev, real = F.col("is_revenue"), F.col("realized")
-    per_branch = flagged.groupBy("year", "branch_id").agg(
+    per_branch = flagged.groupBy(*by, "year", "branch_id").agg(
         F.sum(F.when(rev & real, F.col("actual"))).alias("revenue_actual"),
         F.sum(F.when(rev & real, F.col("budget"))).alias("revenue_budget"),
         F.sum(F.when(~rev & real, F.col("actual"))).alias("expense_actual"),
@@ -49,29 +55,33 @@ def year_totals(years: DataFrame, scoped: DataFrame, realized: DataFrame) -> Dat
         F.sum(F.when(~rev, F.col("budget"))).alias("expense_budget_year"),
         F.bool_or(rev & real).alias("_comparable_revenue"),
     )
-    t = per_branch.groupBy("year").agg(
+    t = per_branch.groupBy(*by, "year").agg(
         *[F.sum(c).alias(c) for c in TOTALS],
         F.count(F.when(F.col("_comparable_revenue") & F.col("branch_id").isNotNull(), 1))
         .alias("branch_count"))
     # Exact decimal sums are kept in ``_exact_*`` for ratios; doubles are the output.
-    joined = years.join(t, "year", "left")
-    return joined.select("year", *[money(c).alias(c) for c in TOTALS],
+    joined = years.join(t, [*by, "year"], "left")
+    return joined.select(*by, "year", *[money(c).alias(c) for c in TOTALS],
                          F.coalesce(F.col("branch_count"), F.lit(0)).cast("bigint")
                          .alias("branch_count"),
                          *[F.coalesce(F.col(c), F.lit(0)).alias(f"_exact_{c}") for c in TOTALS])
 
 
-def year_kpis(totals: DataFrame, periods: DataFrame) -> DataFrame:
-    """The fourteen-field key-figure record per exported year.
+def year_kpis(totals: DataFrame, periods: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The fourteen-field key-figure record per exported year, from :func:`year_totals`."""
+    t = totals.join(periods.select(*by, "year", "period"), [*by, "year"], "left")
+    return key_figures(t, *by, "year")
+
+
+def key_figures(t: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` and the key figures of each row of totals, which also has its ``period``.
 
-    ``totals`` is :func:`year_totals`.  Ratios and the net result use the
-    unrounded totals; the six totals and the net result are rounded to 2
-    places (ties to even).
+    Ratios and the net result use the unrounded totals; the six totals and the
+    net result are rounded to 2 places (ties to even).
     """
-    t = totals.join(periods.select("year", "period"), "year", "left")
     e = {c: F.col(f"_exact_{c}") for c in TOTALS}
     return t.select(
-        "year", "period", "branch_count",
+        *keys, "period", "branch_count",
         *[round2(c).alias(c) for c in TOTALS],
         safe_pct(e["expense_actual"], e["revenue_actual"]).alias("expense_pct"),
         safe_pct(e["expense_budget"], e["revenue_budget"]).alias("expense_budget_pct"),
@@ -81,20 +91,22 @@ def year_kpis(totals: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
-def export_year_validation(years: DataFrame, scoped: DataFrame, realized: DataFrame) -> DataFrame:
+def export_year_validation(years: DataFrame, scoped: DataFrame, realized: DataFrame,
+                           by: Sequence[str] = ()) -> DataFrame:
     """Per exported year: revenue row count, realised months outside 1..12, validity.
 
     ``scoped`` may be postings or cells (cells carry a ``postings`` count).
     """
     n = F.col("postings") if "postings" in scoped.columns else F.lit(1)
-    rev = scoped.groupBy("year").agg(
+    rev = scoped.groupBy(*by, "year").agg(
         F.sum(F.when(F.col("is_revenue"), n).otherwise(0)).alias("revenue_rows"))
-    bad = (realized.filter(~F.col("month").between(1, 12)).groupBy("year")
+    bad = (realized.filter(~F.col("month").between(1, 12)).groupBy(*by, "year")
            .agg(F.count(F.lit(1)).alias("bad_months")))
-    v = years.join(rev, "year", "left").join(F.broadcast(bad), "year", "left")
+    keys = [*by, "year"]
+    v = years.join(rev, keys, "left").join(by_calendar(bad, by), keys, "left")
     rows = F.coalesce(F.col("revenue_rows"), F.lit(0)).cast("bigint")
     bads = F.coalesce(F.col("bad_months"), F.lit(0)).cast("bigint")
-    return v.select("year", rows.alias("revenue_rows"), bads.alias("bad_months"),
+    return v.select(*keys, rows.alias("revenue_rows"), bads.alias("bad_months"),
                     ((rows > 0) & (bads == 0)).alias("is_valid"))
 
 

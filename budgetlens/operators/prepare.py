@@ -9,6 +9,8 @@ adaptive execution splits hot branch keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,17 +36,18 @@ def distinct_postings(ledger: DataFrame) -> DataFrame:
     return ledger.distinct()
 
 
-def latest_branch_record(directory: DataFrame) -> DataFrame:
+def latest_branch_record(directory: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Current directory record per branch: the row with the largest ``src_row``.
 
     Every attribute comes from that row, nulls included; rows without a
-    branch id are ignored.  Text is kept exactly as written.
+    branch id are ignored.  Text is kept exactly as written.  ``by`` names columns
+    that tell independent directories apart.
     """
     rec = F.struct("src_row", *BRANCH_ATTRS)
     return (directory.filter(F.col("branch_id").isNotNull())
-            .groupBy("branch_id")
+            .groupBy(*by, "branch_id")
             .agg(F.max_by(rec, F.col("src_row")).alias("r"))
-            .select("branch_id", "r.src_row", *[f"r.{a}" for a in BRANCH_ATTRS]))
+            .select(*by, "branch_id", "r.src_row", *[f"r.{a}" for a in BRANCH_ATTRS]))
 
 
 def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
@@ -52,7 +55,8 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def branch_lookup(dim: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def branch_lookup(dim: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG,
+                  by: Sequence[str] = ()) -> DataFrame:
     """The join side of :func:`attach_branch`, with the broadcast decided once.
 
     Build it once per run and pass it to :func:`attach_lookup` wherever
@@ -60,7 +64,7 @@ def branch_lookup(dim: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFra
     a single time.
     """
     return sized_broadcast(
-        dim.select("branch_id", *[F.col(a).alias(f"_d_{a}") for a in BRANCH_ATTRS]),
+        dim.select(*by, "branch_id", *[F.col(a).alias(f"_d_{a}") for a in BRANCH_ATTRS]),
         cfg.broadcast_max_rows)
 
 
@@ -74,10 +78,10 @@ def attach_branch(rows: DataFrame, dim: DataFrame, cfg: ReportConfig = DEFAULT_C
     return attach_lookup(rows, branch_lookup(dim, cfg), cfg)
 
 
-def attach_lookup(rows: DataFrame, lookup: DataFrame,
-                  cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def attach_lookup(rows: DataFrame, lookup: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG,
+                  by: Sequence[str] = ()) -> DataFrame:
     """:func:`attach_branch` with a prepared :func:`branch_lookup`."""
-    joined = rows.join(lookup, "branch_id", "left")
+    joined = rows.join(lookup, [*by, "branch_id"], "left")
     code = F.coalesce(F.col("_d_branch_code"),
                       F.concat(F.lit(cfg.code_prefix), F.col("branch_id").cast("string")))
     attrs = [code.alias("branch_code")] + [
@@ -142,7 +146,8 @@ def account_group_classes(ledger: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG)
         revenue_flag("account_group", cfg).alias("is_revenue"))
 
 
-def ledger_years(ledger: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def ledger_years(ledger: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG,
+                 by: Sequence[str] = ()) -> DataFrame:
     """Years the export covers: distinct non-null years before exclusions.
 
     With a requested year, that year alone (whether or not the ledger has it,
@@ -150,7 +155,7 @@ def ledger_years(ledger: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataF
     """
     if cfg.year is not None:
         return ledger.sparkSession.range(1).select(F.lit(int(cfg.year)).cast("int").alias("year"))
-    return ledger.select("year").filter(F.col("year").isNotNull()).distinct()
+    return ledger.select(*by, "year").filter(F.col("year").isNotNull()).distinct()
 
 
 def active_year(years: DataFrame) -> DataFrame:

@@ -44,54 +44,54 @@ def _m4(df: DataFrame) -> list:
             money("_ea").alias("expense_actual"), money("_eb").alias("expense_budget")]
 
 
-def branch_summary(comparable: DataFrame, exact: bool = False) -> DataFrame:
+def branch_summary(comparable: DataFrame, exact: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Per year and branch with a comparable revenue row: M4, ratio, variances.
 
     ``exact`` keeps the exact decimal sums as ``_ra, _rb, _ea, _eb`` for
     operators that derive further ratios.
     """
-    s = four_sums(comparable, ["year", "branch_id"], BRANCH_ATTRS).filter("has_rev")
+    s = four_sums(comparable, [*by, "year", "branch_id"], BRANCH_ATTRS).filter("has_rev")
     extra = ["_ra", "_rb", "_ea", "_eb"] if exact else []
     return s.select(
-        "year", "branch_id", *BRANCH_ATTRS, *_m4(s),
+        *by, "year", "branch_id", *BRANCH_ATTRS, *_m4(s),
         safe_pct("_ea", "_ra").alias("expense_pct"),
         variance_pct("_ra", "_rb").alias("revenue_variance_pct"),
         variance_pct("_ea", "_eb").alias("expense_variance_pct"), *extra)
 
 
 def monthly_summary(scoped: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG,
-                    exact: bool = False) -> DataFrame:
+                    exact: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Full-year M4 per month having both revenue and expense rows."""
-    s = (four_sums(scoped.filter(F.col("month").isNotNull()), ["year", "month"])
+    s = (four_sums(scoped.filter(F.col("month").isNotNull()), [*by, "year", "month"])
          .filter("has_rev AND has_exp"))
     extra = ["_ra"] if exact else []
-    return s.select("year", "month", *_m4(s),
+    return s.select(*by, "year", "month", *_m4(s),
                     month_name("month", cfg.month_names).alias("month_name"),
                     safe_pct("_ea", "_ra").alias("expense_pct"), *extra)
 
 
-def branch_month_summary(scoped: DataFrame) -> DataFrame:
+def branch_month_summary(scoped: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Full-year M4 per branch and month with any posting."""
-    s = four_sums(scoped.filter(F.col("month").isNotNull()), ["year", "branch_id", "month"])
-    return s.select("year", "branch_id", "month", *_m4(s))
+    s = four_sums(scoped.filter(F.col("month").isNotNull()), [*by, "year", "branch_id", "month"])
+    return s.select(*by, "year", "branch_id", "month", *_m4(s))
 
 
-def dimension_summary(comparable: DataFrame, dim: str) -> DataFrame:
+def dimension_summary(comparable: DataFrame, dim: str, by: Sequence[str] = ()) -> DataFrame:
     """Comparable M4 and expense ratio per year and raw attribute text.
 
     Keeps only values with both comparable revenue and expense rows; used for
     region, auditor, manager, supervisor and state.
     """
-    s = four_sums(comparable, ["year", dim]).filter("has_rev AND has_exp")
-    return s.select("year", dim, *_m4(s), safe_pct("_ea", "_ra").alias("expense_pct"))
+    s = four_sums(comparable, [*by, "year", dim]).filter("has_rev AND has_exp")
+    return s.select(*by, "year", dim, *_m4(s), safe_pct("_ea", "_ra").alias("expense_pct"))
 
 
-def region_summary(comparable: DataFrame) -> DataFrame:
-    return dimension_summary(comparable, "region")
+def region_summary(comparable: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return dimension_summary(comparable, "region", by)
 
 
-def auditor_summary(comparable: DataFrame) -> DataFrame:
-    return dimension_summary(comparable, "auditor")
+def auditor_summary(comparable: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return dimension_summary(comparable, "auditor", by)
 
 
 def _expense_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,16 +99,16 @@ def _expense_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return exp.groupBy(*keys).agg(F.sum("actual").alias("_ea"), F.sum("budget").alias("_eb"))
 
 
-def expense_group_summary(comparable: DataFrame) -> DataFrame:
+def expense_group_summary(comparable: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Comparable expense against budget per raw account group, with variance."""
-    s = _expense_sums(comparable, ["year", "account_group"])
-    return s.select("year", "account_group", money("_ea").alias("expense_actual"),
+    s = _expense_sums(comparable, [*by, "year", "account_group"])
+    return s.select(*by, "year", "account_group", money("_ea").alias("expense_actual"),
                     money("_eb").alias("expense_budget"),
                     variance_pct("_ea", "_eb").alias("expense_variance_pct"))
 
 
-def branch_expense_groups(comparable: DataFrame) -> DataFrame:
+def branch_expense_groups(comparable: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Comparable expense against budget per branch and raw account group."""
-    s = _expense_sums(comparable, ["year", "branch_id", "account_group"])
-    return s.select("year", "branch_id", "account_group", money("_ea").alias("expense_actual"),
+    s = _expense_sums(comparable, [*by, "year", "branch_id", "account_group"])
+    return s.select(*by, "year", "branch_id", "account_group", money("_ea").alias("expense_actual"),
                     money("_eb").alias("expense_budget"))

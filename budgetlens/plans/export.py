@@ -10,9 +10,6 @@ does not send the job back to the raw postings.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +17,7 @@ from budgetlens.config import DEFAULT_CONFIG, ReportConfig
 from budgetlens.operators import nesting
 from budgetlens.plans.report import ReportPlan
 from budgetlens.plans.workspace import checkpoint_dir
-from budgetlens.sources.sinks import write_json_document, write_year_partitions
+from budgetlens.sources.sinks import report_versions, write_json_document, write_report_tables
 
 
 class ExportError(RuntimeError):
@@ -67,14 +64,6 @@ def document_sections(plan: ReportPlan) -> dict[str, DataFrame]:
     }
 
 
-def section_row_counts(sections: dict[str, DataFrame]) -> DataFrame:
-    """(section, year, rows) for every section and year with at least one row."""
-    parts = [df.groupBy("year").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-             .select(F.lit(name).alias("section"), F.col("year").cast("int").alias("year"), "rows")
-             for name, df in sections.items()]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def prepared_plan(plan: ReportPlan) -> tuple[ReportPlan, list[int]]:
     """Checkpoint the in-scope cells, then validate from them; return the exported years.
 
@@ -91,13 +80,14 @@ def prepared_plan(plan: ReportPlan) -> tuple[ReportPlan, list[int]]:
 def year_reports(plan: ReportPlan) -> DataFrame:
     """One nested report row per exported year (no validation, no write)."""
     sections = document_sections(plan)
-    sections["filiais"] = nesting.ranked(sections["filiais"], "revenue_actual", "branch_id")
-    sections["grupos"] = nesting.ranked(sections["grupos"], "expense_actual", "account_group")
-    return nesting.year_reports(plan.years, plan.year_kpis(), sections)
+    sections["filiais"] = nesting.ranked(sections["filiais"], "revenue_actual", "branch_id", plan.by)
+    sections["grupos"] = nesting.ranked(sections["grupos"], "expense_actual", "account_group", plan.by)
+    return nesting.year_reports(plan.years, plan.year_kpis(), sections, plan.by)
 
 
-def export_document(plan: ReportPlan, path: str) -> DataFrame:
-    """Write the multi-year JSON document to ``path``; return per-year section counts.
+def export_document(plan: ReportPlan, root: str) -> DataFrame:
+    """Write the multi-year JSON document as the current version under ``root``; return per-year
+    section counts.
 
     With ``plan.cfg.year`` set, only that year is exported and it becomes the
     active year.  Raises :class:`ExportError` (writing nothing) when a year
@@ -106,7 +96,7 @@ def export_document(plan: ReportPlan, path: str) -> DataFrame:
     plan, years = prepared_plan(plan)
     kpis = plan.year_kpis()
     pieces = nesting.document_pieces(plan.years, kpis, document_sections(plan)).checkpoint(eager=True)
-    write_json_document(nesting.document_lines(pieces, years), path)
+    write_json_document(nesting.document_lines(pieces, years), root)
     return (nesting.section_counts(pieces).join(kpis.select("year", "period"), "year")
             .select(F.col("year").cast("int").alias("year"),
                     (F.col("year") == F.lit(max(years))).alias("is_active"), "period",
@@ -117,17 +107,11 @@ def export_document(plan: ReportPlan, path: str) -> DataFrame:
 def export_tables(plan: ReportPlan, root: str) -> DataFrame:
     """Write the sections and key figures as year-partitioned tables under ``root``.
 
-    Only the exported years' partitions are replaced.  Returns (section, year,
-    rows) read back from the written tables for the exported years.
+    The exported years are replaced as a whole and all at once, sections that became empty included.
+    Returns (section, year, rows) of the exported years.
     """
     plan, years = prepared_plan(plan)
-    tables = flat_sections(plan)
-    for name, df in tables.items():
-        write_year_partitions(df, f"{root.rstrip('/')}/{name}")
-    spark = plan.ledger.sparkSession
-    written = {name: spark.read.parquet(f"{root.rstrip('/')}/{name}")
-               .filter(F.col("year").isin(years)) for name in tables}
-    return section_row_counts(written)
+    return write_report_tables(flat_sections(plan), years, root, {"directory": directory_fingerprint(plan.directory)})
 
 
 def directory_fingerprint(directory: DataFrame) -> DataFrame:
@@ -145,26 +129,20 @@ def refresh_tables(ledger: DataFrame, directory: DataFrame, root: str, years: li
                    cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rebuild the flat report tables under ``root`` for ``years`` only.
 
-    If the directory differs from the one the tables were last built with
-    (its fingerprint is stored beside them), every ledger year is rebuilt
-    instead.  A year's sections depend only on that year's postings and the
-    directory, so the ledger is filtered to the refreshed years before
-    planning.  Returns (section, year, rows) of the refreshed years.
+    If the directory differs from the one the tables were last built with (its fingerprint is
+    stored beside them), or there are none yet, every ledger year is built.  A year's sections
+    depend only on that year's postings and the directory, so the ledger is filtered to the
+    refreshed years before planning.  Returns (section, year, rows) of the refreshed years; after a
+    first build, of ``years``.
     """
     spark = ledger.sparkSession
-    fp_path = f"{root.rstrip('/')}/_directory_fingerprint"
-    current = directory_fingerprint(directory).first()
-    try:
-        stored = spark.read.parquet(fp_path).first()
-    except AnalysisException:
-        stored = None
-    if stored is None or tuple(stored) != tuple(current):
+    before = report_versions(spark, root).latest()
+    wanted = years
+    if before is None or spark.read.parquet(f"{before}/directory").first() != directory_fingerprint(directory).first():
         years = [r["year"] for r in ledger.select("year").filter(F.col("year").isNotNull())
                  .distinct().collect()]
     if not years:
         return spark.createDataFrame([], "section string, year int, rows bigint")
     subset = ledger.filter(F.col("year").isin(years))
     counts = export_tables(ReportPlan(subset, directory, cfg), root)
-    spark.createDataFrame([tuple(current)], "fingerprint string, rows long").write.mode(
-        "overwrite").parquet(fp_path)
-    return counts
+    return counts.filter(F.col("year").isin(wanted)) if before is None else counts

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from budgetlens.config import DEFAULT_CONFIG, ReportConfig
 from budgetlens.operators import (
-    analytics, base, kpis, models, prepare, quality, sampling, summaries,
+    analytics, base, budgeting, history, kpis, models, prepare, quality, reviews, sampling, summaries,
 )
 from budgetlens.operators import nesting
 from budgetlens.plans import export, refresh
 from budgetlens.plans.report import ReportPlan
-from budgetlens.plans.workspace import checkpoint_dir, run_folder
+from budgetlens.plans.workspace import checkpoint_dir, job_folder
 from budgetlens.sources import read_directory, read_landed, read_ledger, workbooks
+from budgetlens.sources.versions import replace_table
 
 
 def plan(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> ReportPlan:
@@ -203,7 +204,9 @@ def auditor_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- data quality -----------------------------------------------------------
 def posting_reload_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prepare.distinct_postings(read_ledger(spark, base_dir))
+    """Repairs the ledger after repeated loads, and stores it in place of the last repaired one."""
+    return replace_table(prepare.distinct_postings(read_ledger(spark, base_dir)),
+                         job_folder(spark, "posting_reload_dedup", base_dir))
 
 
 def unmapped_branches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -270,28 +273,29 @@ SINGLE_EXPORT_YEAR = 2025
 
 
 def year_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return export.year_reports(plan(spark, base_dir))
+    checkpoint_dir(spark)
+    return export.year_reports(plan(spark, base_dir).persist(checkpoint=True))
 
 
 def multi_year_document(spark: SparkSession, base_dir: str) -> DataFrame:
-    doc = nesting.multi_year_document(export.year_reports(plan(spark, base_dir)))
+    doc = nesting.multi_year_document(year_report(spark, base_dir))
     text = F.to_json("document", {"ignoreNullFields": "false"})
     return doc.select("active_year", "years", text.alias("document"))
 
 
 def budget_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return export.export_document(plan(spark, base_dir),
-                                  run_folder(spark, "budget_report_export"))
+                                  job_folder(spark, "budget_report_export", base_dir))
 
 
 def single_year_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
     cfg = DEFAULT_CONFIG.with_year(SINGLE_EXPORT_YEAR)
     return export.export_document(plan(spark, base_dir, cfg),
-                                  run_folder(spark, "single_year_report_export"))
+                                  job_folder(spark, "single_year_report_export", base_dir))
 
 
 def report_tables_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    return export.export_tables(plan(spark, base_dir), run_folder(spark, "report_tables_export"))
+    return export.export_tables(plan(spark, base_dir), job_folder(spark, "report_tables_export", base_dir))
 
 
 # ---- delivered workbooks ------------------------------------------------------
@@ -309,11 +313,15 @@ def workbook_file_selection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def workbook_ledger_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return workbooks.typed_ledger_rows(_decoded(spark, base_dir, "ledger"))
+    """Loads the ledger workbooks that no earlier run has loaded; returns the rows of all of them."""
+    return refresh.ingest(read_landed(spark, base_dir), job_folder(spark, "workbook_ledger_ingest", base_dir),
+                          "ledger").drop("loaded_at")
 
 
 def workbook_branch_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return workbooks.typed_branch_rows(_decoded(spark, base_dir, "branches"))
+    """As :func:`workbook_ledger_ingest`, for the branch workbooks."""
+    return refresh.ingest(read_landed(spark, base_dir), job_folder(spark, "workbook_branch_ingest", base_dir),
+                          "branches").drop("loaded_at")
 
 
 def workbook_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -321,15 +329,41 @@ def workbook_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def branch_directory_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refresh.upsert_and_write(read_directory(spark, base_dir),
-                                    workbook_branch_ingest(spark, base_dir),
-                                    run_folder(spark, "branch_directory_upsert"))
+    return refresh.upsert_directory(read_directory(spark, base_dir), read_landed(spark, base_dir),
+                                    job_folder(spark, "branch_directory_upsert", base_dir))
 
 
 def ledger_append_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh.append_and_refresh(read_ledger(spark, base_dir), read_directory(spark, base_dir),
-                                      read_landed(spark, base_dir),
-                                      run_folder(spark, "ledger_append_refresh"))
+                                      read_landed(spark, base_dir), job_folder(spark, "ledger_append_refresh", base_dir))
+
+
+# ---- reviews before and after a report -------------------------------------------
+def report_history_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return history.report_history(read_ledger(spark, base_dir), read_directory(spark, base_dir))
+
+
+def directory_upsert_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the landed branch workbooks would change; the stored directory stays as it is."""
+    directory = read_directory(spark, base_dir)
+    upserted = workbooks.upsert_directory(directory, workbooks.typed_branch_rows(_decoded(spark, base_dir, "branches")))
+    return reviews.directory_impact(read_ledger(spark, base_dir), directory, upserted)
+
+
+def split_label_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviews.label_variants(plan(spark, base_dir).cells)
+
+
+def section_total_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    p = plan(spark, base_dir).persist(checkpoint=True)
+    return reviews.section_gaps(p.years, p.cells, p.realized)
+
+
+def next_year_budget_draft(spark: SparkSession, base_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return budgeting.budget_draft(scoped_postings(spark, base_dir), plan(spark, base_dir).realized)
 
 
 # ---- approximate views and sampling ---------------------------------------------
@@ -352,12 +386,10 @@ def audit_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_report_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the flat tables once, then refresh the years with postings since the cut-off."""
-    root = run_folder(spark, "incremental_report_refresh")
-    ledger, directory = read_ledger(spark, base_dir), read_directory(spark, base_dir)
-    export.refresh_tables(ledger, directory, root, [])
+    """Refreshes the years with postings since the cut-off; the first run builds all years."""
     years = [r["year"] for r in years_to_refresh(spark, base_dir).collect()]
-    return export.refresh_tables(ledger, directory, root, years)
+    return export.refresh_tables(read_ledger(spark, base_dir), read_directory(spark, base_dir),
+                                 job_folder(spark, "incremental_report_refresh", base_dir), years)
 
 
 # ---- forecasts, risk, anomalies and clusters --------------------------------------

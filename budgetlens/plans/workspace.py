@@ -12,6 +12,7 @@ Only a local session without these settings gets a fresh private folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -54,7 +55,13 @@ def output_root(spark: SparkSession) -> str:
         return _join(base, "budgetlens-output")
     if not _is_local(spark):
         raise RuntimeError(f"set {OUTPUT_SETTING} or spark.checkpoint.dir to a shared folder")
-    return tempfile.mkdtemp(prefix="budgetlens-output-")
+    spark.conf.set(OUTPUT_SETTING, tempfile.mkdtemp(prefix="budgetlens-output-"))
+    return spark.conf.get(OUTPUT_SETTING)
+
+
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder where every run of ``job`` over the tables of ``source`` keeps its results."""
+    return _join(output_root(spark), job, hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16])
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -83,6 +83,22 @@ def read_directory(spark: SparkSession, base: str) -> DataFrame:
                    "branch_directory")
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All files below ``folder`` as landed files; ``path`` is relative to it.
+
+    Contents are read only where a later step asks for them. As everywhere in Spark, files whose
+    names begin with a dot or an underscore are passed over.
+    """
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    below = F.substring("path", len(root) + 2, 1 << 30)
+    return conform(files.select(
+        below.alias("path"), F.substring_index("path", "/", -1).alias("file_name"), F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"), "content"), LANDED_SCHEMA, folder)
+
+
 def read_landed(spark: SparkSession, base: str) -> DataFrame:
     """Landed workbook files (a binary file listing) under ``base``."""
     return conform(spark.read.parquet(_table_path(base, "landed_workbooks")), LANDED_SCHEMA,

@@ -18,6 +18,7 @@ from budgetlens.plans import export
 from budgetlens.plans.report import ReportPlan
 from budgetlens.sources import workbooks
 from budgetlens.sources.tables import LANDED_SCHEMA
+from budgetlens.sources.versions import Versions
 from budgetlens.sources.xlsx import UnreadableWorkbook, sheet_rows
 from table_checks import data_dir
 
@@ -120,16 +121,20 @@ def test_workbook_selection_decoding_and_quarantine(spark):
                    ("l/d/despesa rascunho.xlsx", "unreadable")}
 
 
+def read_document(spark, root):
+    folder = Versions(spark, root).latest()
+    part, = [f for f in os.listdir(folder) if f.startswith("part-")]
+    with open(os.path.join(folder, part), encoding="utf-8") as fh:
+        return json.load(fh)
+
+
 def test_json_document_round_trip(spark):
     from budgetlens.sources import read_directory, read_ledger
     d = data_dir("sf0.001")
     plan = ReportPlan(read_ledger(spark, d), read_directory(spark, d))
     out = os.path.join(tempfile.mkdtemp(prefix="report-"), "doc")
     counts = {r.year: r for r in export.export_document(plan, out).collect()}
-    part = [f for f in os.listdir(out) if f.startswith("part-")]
-    assert len(part) == 1
-    with open(os.path.join(out, part[0]), encoding="utf-8") as fh:
-        doc = json.load(fh)
+    doc = read_document(spark, out)
     assert list(doc)[:3] == ["_multi_ano", "ano_ativo", "anos"]
     assert doc["_multi_ano"] is True and doc["ano_ativo"] == max(counts)
     assert doc["meta"] == doc["anos"][str(max(counts))]["meta"]
@@ -144,11 +149,10 @@ def test_json_document_round_trip(spark):
     nested = nesting.multi_year_document(export.year_reports(plan))
     text = nested.select(F.to_json("document", {"ignoreNullFields": "false"})).first()[0]
     assert doc == json.loads(text)
-    # A rerun writes the same document.
+    # A rerun writes the same document as the next version.
+    first = Versions(spark, out).latest()
     export.export_document(ReportPlan(read_ledger(spark, d), read_directory(spark, d)), out)
-    part2 = [f for f in os.listdir(out) if f.startswith("part-")]
-    with open(os.path.join(out, part2[0]), encoding="utf-8") as fh:
-        assert json.load(fh) == doc
+    assert Versions(spark, out).superseded() == [first] and read_document(spark, out) == doc
 
 
 def test_export_refuses_an_invalid_year(spark):

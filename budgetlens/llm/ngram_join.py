@@ -141,7 +141,8 @@ def set_links(docs: DataFrame, sizes: DataFrame, length: int, pct: int) -> DataF
     least = F.ceil(F.col("n") * pct / 100)
     left = (first.join(common, "gram").distinct().groupBy("set_id", "n").count()
             .filter(F.col("count") >= 1 + F.floor(least * (100 - pct) / 150)).select("set_id"))
-    chosen = (sizes.join(left, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
+    # Once written, the size of this table is known, and Spark can spare the texts a shuffle if it is small.
+    chosen = stored(sizes.join(left, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "candidates")
     texts = docs.join(chosen, "doc_id").select("set_id", "text")
     sets = texts.mapInArrow(_full_sets(length), "set_id bigint, n int, parity array<bigint>, grams array<bigint>")
     sets = stored(sets.dropDuplicates(["set_id"]), "gram-sets")

@@ -177,3 +177,80 @@ before AS (
 SELECT now.year, now.region, {_d("ra")} AS revenue_actual, {_d("pa")} AS prior_revenue_actual,
   {_pct("ra - coalesce(pa, 0)", "pa")} AS growth_pct
 FROM now LEFT JOIN before ON before.year = now.year AND before.region = now.region"""
+
+_BRANCHES = """,
+br AS (
+  SELECT year, branch_id, any_value(auditor) AS auditor, sum(CASE WHEN is_revenue THEN actual END) AS ra,
+    sum(CASE WHEN NOT is_revenue THEN actual END) AS ea
+  FROM comparable GROUP BY year, branch_id HAVING bool_or(is_revenue))"""
+
+BRANCH_LIKE_FOR_LIKE_GROWTH_SQL = PREPARED_CTES + _BRANCHES + f""",
+prior AS (
+  SELECT r.year, s.branch_id, sum(s.actual) AS pa
+  FROM scoped s JOIN realized r ON r.year = s.year + 1 AND r.month = s.month
+  WHERE s.is_revenue GROUP BY r.year, s.branch_id)
+SELECT b.year, b.branch_id, {_d('ra')} AS revenue_actual, {_d('pa')} AS prior_revenue_actual,
+  {_pct('coalesce(ra, 0) - coalesce(pa, 0)', 'pa')} AS growth_pct
+FROM br b LEFT JOIN prior p ON p.year = b.year AND p.branch_id = b.branch_id"""
+
+YEAR_END_PROJECTION_SQL = PREPARED_CTES + f""",
+p AS (
+  SELECT s.year, s.branch_id, s.is_revenue, CASE WHEN r.month IS NULL THEN s.budget ELSE s.actual END AS amount
+  FROM scoped s LEFT JOIN realized r ON r.year = s.year AND r.month = s.month WHERE s.month BETWEEN 1 AND 12)
+SELECT year, branch_id, {_d('sum(CASE WHEN is_revenue THEN amount END)')} AS revenue_projection,
+  {_d('sum(CASE WHEN NOT is_revenue THEN amount END)')} AS expense_projection,
+  {_d('sum(CASE WHEN is_revenue THEN amount ELSE -amount END)')} AS result_projection
+FROM p GROUP BY year, branch_id"""
+
+EXPENSE_PCT_DISTRIBUTION_SQL = PREPARED_CTES + _BRANCHES + f"""
+SELECT year, CAST(floor({_pct('ea', 'ra')} / 10) * 10 AS INTEGER) AS band, count(*) AS branches,
+  {_d('sum(ra)')} AS revenue_actual
+FROM br GROUP BY year, band"""
+
+MONTHLY_REVENUE_CHANGE_SQL = PREPARED_CTES + f""",
+m AS (SELECT year, month, coalesce(sum(CASE WHEN is_revenue THEN actual END), 0) AS ra FROM scoped
+      WHERE month IS NOT NULL GROUP BY year, month HAVING bool_or(is_revenue) AND bool_or(NOT is_revenue)),
+b AS (SELECT a.year, a.month, a.ra, max(p.month) AS pm FROM m a LEFT JOIN m p ON p.year = a.year AND p.month < a.month
+      GROUP BY a.year, a.month, a.ra)
+SELECT b.year, b.month, {_d('b.ra')} AS revenue_actual, b.pm AS previous_month,
+  CAST(p.ra AS DOUBLE) AS previous_revenue_actual,
+  CASE WHEN b.pm IS NOT NULL THEN {_pct('b.ra - p.ra', 'p.ra')} END AS change_pct
+FROM b LEFT JOIN m p ON p.year = b.year AND p.month = b.pm"""
+
+BRANCH_ACTIVITY_SPAN_SQL = PREPARED_CTES + """
+SELECT branch_id, CAST(min(year * 100 + month) AS INTEGER) AS first_period,
+  CAST(max(year * 100 + month) AS INTEGER) AS last_period, count(DISTINCT year * 100 + month) AS active_months,
+  count(DISTINCT CASE WHEN is_revenue AND actual > 0 THEN year * 100 + month END) AS revenue_months
+FROM scoped WHERE month BETWEEN 1 AND 12 GROUP BY branch_id"""
+
+AUDITOR_PORTFOLIO_SQL = PREPARED_CTES + _BRANCHES + f""",
+ranked AS (SELECT *, {_pct('ea', 'ra')} AS pct FROM br),
+placed AS (SELECT *, row_number() OVER (PARTITION BY year, auditor ORDER BY pct DESC, branch_id) AS place FROM ranked)
+SELECT year, auditor, count(*) AS branches, {_d('sum(ra)')} AS revenue_actual,
+  max(CASE WHEN place = 1 THEN branch_id END) AS worst_branch_id, max(CASE WHEN place = 1 THEN pct END) AS worst_expense_pct
+FROM placed GROUP BY year, auditor"""
+
+_ATTRIBUTES = ("branch_code", "store", "region", "auditor", "manager", "supervisor", "state")
+
+DUPLICATE_BRANCH_RECORDS_SQL = PREPARED_CTES + f"""
+SELECT l.branch_id, count(*) + 1 AS directory_rows, l.src_row AS winning_src_row,
+  bool_or({' OR '.join(f'(l.{a} IS NULL AND d.{a} IS NOT NULL)' for a in _ATTRIBUTES)}) AS blanks_won,
+  bool_or({' OR '.join(f'l.{a} IS DISTINCT FROM d.{a}' for a in _ATTRIBUTES)}) AS changed
+FROM latest l JOIN branch_directory d ON d.branch_id = l.branch_id AND d.src_row <> l.src_row
+GROUP BY l.branch_id, l.src_row"""
+
+FALLBACK_CODE_BRANCHES_SQL = PREPARED_CTES + """
+SELECT p.branch_id, 'F' || CAST(p.branch_id AS VARCHAR) AS branch_code, bool_or(l.branch_id IS NOT NULL) AS mapped,
+  p.branch_id IN (2, 18, 33) AS excluded_by_code, count(*) AS postings
+FROM postings p LEFT JOIN latest l ON l.branch_id = p.branch_id
+WHERE p.branch_id IS NOT NULL AND l.branch_code IS NULL GROUP BY p.branch_id"""
+
+INVALID_MONTH_POSTINGS_SQL = PREPARED_CTES + """
+SELECT src_file, src_row, branch_id, year, month, account_group, actual, is_revenue,
+  year IS NOT NULL AND NOT by_code AND NOT by_region AS in_scope,
+  year IS NOT NULL AND NOT by_code AND NOT by_region AND is_revenue AND coalesce(actual > 0, false) AS blocks_export
+FROM flagged WHERE month < 1 OR month > 12"""
+
+REPEATED_VALUE_POSTINGS_SQL = PREPARED_CTES + """
+SELECT branch_id, year, month, account_group, actual, budget, count(*) AS copies, count(DISTINCT src_file) AS files
+FROM postings GROUP BY branch_id, year, month, account_group, actual, budget HAVING count(*) > 1"""

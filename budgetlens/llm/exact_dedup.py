@@ -1,7 +1,8 @@
 """Exact duplicates, by sorting the contents.
 
 Sampled splitters deal the normalised texts out in ranges, each range is sorted, and equal texts
-then stand side by side, where Spark's window compares each with its neighbour in full. A text
+then stand side by side, where Spark's window compares each with its neighbour in full. Splitters
+hold only the head of a text and a hash of the rest, as Spark draws them in its driver. A text
 with many copies would fill one range, so its rows get a salt that deals them over several; the
 results of the salted parts, one row each, are merged afterwards. Only built-in functions run.
 """
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from budgetlens.llm.storage import stored
 
+_HEAD_CHARS = 32
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -39,11 +41,13 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", copies_per_part: i
     hot = stored(sizes.select("hash", F.ceil(F.col("copies") / copies_per_part).alias("parts")),
                  "frequent-texts")
     salted = (texts.withColumn("hash", F.xxhash64("norm")).join(hot, "hash", "left")
+              .withColumn("head", F.substring("norm", 1, _HEAD_CHARS))
               .withColumn("salt", F.coalesce(F.pmod(F.xxhash64("doc_id"), "parts"), F.lit(0))))
 
-    run = Window.partitionBy("norm", "salt")
+    place = ["head", "hash", "salt"]
+    run = Window.partitionBy(*place, "norm")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (salted.repartitionByRange(parts, "norm", "salt")
+    rows = (salted.repartitionByRange(parts, *place)
             .withColumn("place", F.row_number().over(run.orderBy(order("doc_id"))))
             .withColumn("part_keep", pick("doc_id").over(run))
             .withColumn("part_size", F.count("*").over(run))
@@ -53,9 +57,10 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", copies_per_part: i
     rows = stored(rows, "sorted-texts")
 
     firsts = rows.filter("hot and place = 1")
+    best, known = (F.min_by, F.isnull) if keep == "smallest" else (F.max_by, F.isnotnull)
     whole = firsts.groupBy("text_sha256").agg(
         pick("part_keep").alias("whole_keep"), F.sum("part_size").alias("whole_size"),
-        F.min_by("salt", F.struct(order_key(keep), "salt")).alias("whole_salt"))
+        best("salt", F.struct(known("part_keep").alias("known"), "part_keep", "salt")).alias("whole_salt"))
     merged = (rows.filter("hot").join(whole, "text_sha256")
               .select("doc_id", F.col("whole_keep").alias("keep_id"),
                       F.col("whole_size").alias("group_size"),
@@ -65,9 +70,3 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", copies_per_part: i
         "doc_id", F.col("part_keep").alias("keep_id"), F.col("part_size").alias("group_size"),
         (F.col("place") == 1).alias("kept"), "text_sha256")
     return single.unionAll(merged)
-
-
-def order_key(keep: str) -> Column:
-    """Sorts the parts of a group so that the one holding the id that stays is first."""
-    best = F.col("part_keep") if keep == "smallest" else -F.col("part_keep")
-    return F.struct(F.col("part_keep").isNull().alias("none"), best.alias("best"))

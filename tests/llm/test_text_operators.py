@@ -61,6 +61,9 @@ def test_exact_duplicates(spark):
             members = next(g for t, g in groups.items() if hashlib.sha256(t.encode()).hexdigest() == r.text_sha256)
             assert (r.keep_id, r.group_size) == (max((m for m in members if m is not None), default=None), len(members))
     assert exact_dedup.exact_duplicates(table(spark, rows).limit(0)).count() == 0
+    named = table(spark, rows).withColumn("doc_id", F.concat(F.lit("id"), F.lpad(F.col("doc_id").cast("string"), 3, "0")))
+    kept = exact_dedup.exact_duplicates(named, "largest", 3).filter("kept and group_size = 40").collect()
+    assert [r.doc_id for r in kept] == ["id049"]
 
 
 def test_near_duplicates(spark):

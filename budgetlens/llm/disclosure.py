@@ -15,7 +15,7 @@ divided by that of the identifier. Words from ``remove_above`` on are removed, t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetlens.llm.storage import stored
@@ -93,6 +93,13 @@ def _wider(span: Column) -> Column:
     return F.transform(F.concat(parts, F.array(F.lit(""))), lambda p: F.concat_ws(":", kind, p))
 
 
+def _standing() -> Column:
+    """Of the rows of a group, two hashes of the set of their texts: words, or entities, with equal
+    ones stand in exactly the same texts."""
+    sums = [F.sum(F.xxhash64("digest", F.lit(seed)).cast("decimal(20,0)")).cast("string") for seed in (1, 2)]
+    return F.concat_ws(":", *sums)
+
+
 def revealing_words(texts: DataFrame, words: DataFrame, documents: int, least_share: float,
                     least_documents: int) -> DataFrame:
     """``digest``, ``word`` and ``disclosure`` for the words of ``texts`` that give away at least
@@ -105,32 +112,76 @@ def revealing_words(texts: DataFrame, words: DataFrame, documents: int, least_sh
 
     As a pair stands in no more documents than its word or its entity, neither can reach the share
     if it stands in more than ``N (n(e) / N) ** least_share`` documents. Such words and entities are
-    left out before they are paired, which changes no result.
+    left out before they are paired, which changes no result. Words that stand in the same texts are
+    paired as one, and so are entities: a list of thousands of addresses is a few pairs.
     """
-    known = texts.select("digest", "copies", F.explode(F.array_distinct(F.transform("base", lambda s: F.struct(
-        _wider(s).alias("wider"), F.when(s["kind"] == KINDS.index("email"), _words(F.lower(
-            F.regexp_extract(s["value"], "^[^@]+", 0)))).otherwise(F.array().cast("array<string>")).alias("names"))))).alias("e"))
-    known = known.select("digest", "copies", F.get("e.wider", F.lit(0)).alias("own"), "e.names", "e.wider")
-    held = stored(texts.select("copies", F.explode(F.array_distinct(F.flatten(F.transform("base", _wider)))).alias("entity"))
-                  .groupBy("entity").agg(F.sum("copies").alias("n_w")), "entities")
-    most = documents * F.pow(F.col("n_e") / documents, F.lit(least_share)) * (1 + 1e-9)
-    known = (known.join(held.select(F.col("entity").alias("own"), F.col("n_w").alias("n_e")), "own")
-             .filter(F.col("n_e") < documents).withColumn("most", most)
-             .select("digest", "copies", "own", "names", "n_e", "most", F.explode("wider").alias("entity"))
-             .join(held, "entity").filter("n_w <= most and (n_w >= {0} or entity = own)".format(int(least_documents))))
-    rare = (texts.select("digest", F.explode(_words(F.lower("text"))).alias("word")).join(words, "word"))
-    named = F.array_contains("names", F.col("word")) & (F.col("entity") == F.col("own"))
-    pairs = stored(known.join(rare, "digest").withColumn("named", named)
-                   .filter((F.col("n_t") <= F.col("most")) & (F.col("named") | (F.least("n_w", "n_t") >= least_documents)))
-                   .select("digest", "copies", "entity", "word", "n_e", "n_w", "n_t", "named"), "entity-words")
-
-    together = (pairs.groupBy("entity", "word", "digest").agg(F.first("copies").alias("copies"))
-                .groupBy("entity", "word").agg(F.sum("copies").alias("both"), F.count("*").alias("differing")))
-    share = F.log(documents * F.col("both") / (F.col("n_w") * F.col("n_t"))) / F.log(documents / F.col("n_e"))
-    return (pairs.join(together, ["entity", "word"])
-            .filter(F.col("named") | ((F.col("both") >= least_documents) & (F.col("differing") > 1)))
-            .groupBy("digest", "word").agg(F.max(F.least(share, F.lit(1.0))).alias("disclosure"))
-            .filter(F.col("disclosure") >= least_share))
+    def most(n_e: str) -> Column:
+        return documents * F.pow(F.col(n_e) / documents, F.lit(least_share)) * (1 + 1e-9)
+
+    def share(n_w: str) -> Column:
+        return F.log(documents * F.col("both") / (F.col(n_w) * F.col("n_t"))) / F.log(documents / F.col("n_e"))
+
+    spans = texts.select("digest", "copies", F.explode("base").alias("e"))
+    names = F.when(F.col("e.kind") == KINDS.index("email"), _words(F.lower(F.regexp_extract("e.value", "^[^@]+", 0))))
+    spans = stored(spans.select("digest", "copies", F.get(_wider(F.col("e")), F.lit(0)).alias("own"),
+                                _wider(F.col("e")).alias("wider"), names.alias("names")).distinct(), "identifier-entities")
+    held = spans.select("digest", "copies", "own").distinct().groupBy("own").agg(F.sum("copies").alias("n_e"))
+    # What stands in every document has no information to give away.
+    known = spans.join(held.withColumn("n_e", F.when(F.col("n_e") < documents, F.col("n_e"))), "own")
+    # Of the identifiers behind an entity, the most frequent one of a text is given away most.
+    standing = stored(known.select("digest", "copies", "n_e", F.explode("wider").alias("entity"))
+                      .groupBy("digest", "copies", "entity").agg(F.max("n_e").alias("n_e")), "entities")
+    entities = (standing.groupBy("entity")
+                .agg(F.sum("copies").alias("n_w"), F.max("n_e").alias("top"), _standing().alias("entities"))
+                .filter((F.col("n_w") >= least_documents) & (F.col("n_w") <= most("top"))))
+    entities = (standing.join(entities, "entity").groupBy("digest", "entities", "n_w")
+                .agg(F.max("n_e").alias("n_e"), F.max("top").alias("top")))
+
+    widest = standing.agg(F.max(most("n_e"))).first()[0] or 0.0
+    rare = stored(texts.select("digest", "copies", F.explode(_words(F.lower("text"))).alias("word"))
+                  .join(words.filter(F.col("n_t") <= widest), "word"), "identifier-words")
+    frequent = rare.filter(F.col("n_t") >= least_documents)
+    classes = frequent.groupBy("word").agg(_standing().alias("words"), F.count("*").alias("held")).filter("held > 1")
+    frequent = stored(frequent.join(classes, "word").select("digest", "copies", "word", "words", "n_t"), "word-classes")
+    pairs = stored(frequent.select("digest", "copies", "words", "n_t").distinct()
+                   .join(entities, "digest").filter(F.col("n_t") <= most("top")), "entity-words")
+    together = (pairs.groupBy("entities", "words", "n_t").agg(F.sum("copies").alias("both"), F.count("*").alias("differing"))
+                .filter((F.col("both") >= least_documents) & (F.col("differing") > 1)))
+    general = (pairs.join(together, ["entities", "words", "n_t"]).groupBy("digest", "words", "n_t")
+               .agg(F.max(share("n_w")).alias("share")).filter(F.col("share") >= least_share)
+               .join(frequent, ["digest", "words", "n_t"]).select("digest", "word", "share"))
+
+    named = (known.select("digest", "own", "n_e", F.explode("names").alias("word")).distinct()
+             .join(rare, ["digest", "word"]).filter(F.col("n_t") <= most("n_e")))
+    both = named.groupBy("own", "word").agg(F.sum("copies").alias("both"))
+    named = named.join(both, ["own", "word"]).select("digest", "word", share("n_e").alias("share"))
+    return (general.unionAll(named).groupBy("digest", "word")
+            .agg(F.least(F.max("share"), F.lit(1.0)).alias("disclosure")).filter(F.col("disclosure") >= least_share))
+
+
+def word_places(texts: DataFrame) -> DataFrame:
+    """``digest``, ``word`` (in lower case), ``start`` and ``end`` of every word of ``texts``."""
+    word = f"[{_LETTER}]+"
+    gaps = F.transform(F.split("text", word, -1), F.length)
+    found = texts.select("digest", F.posexplode(F.arrays_zip(
+        F.regexp_extract_all("text", F.lit(word), F.lit(0)).alias("value"), gaps.alias("gap"))).alias("place", "w"))
+    length = F.coalesce(F.length("w.value"), F.lit(0))
+    end = F.sum(F.col("w.gap") + length).over(Window.partitionBy("digest").orderBy("place")).cast("int")
+    return (found.select("digest", F.lower("w.value").alias("word"), (end - length).alias("start"), end.alias("end"))
+            .filter("word is not null"))
+
+
+def apart(spans: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``spans`` that overlap no identifier of their text."""
+    known = texts.select("digest", F.explode("base").alias("s")).select(
+        "digest", F.col("s.start").alias("start"), F.col("s.start").alias("known_start"), F.col("s.end").alias("known_end"))
+    # Both windows grow from their first row, which takes one pass each.
+    before = F.max("known_end").over(Window.partitionBy("digest").orderBy("start"))
+    after = F.min("known_start").over(Window.partitionBy("digest").orderBy(F.desc("start")))
+    free = F.coalesce(before <= F.col("start"), F.lit(True)) & F.coalesce(after >= F.col("end"), F.lit(True))
+    known = known.join(spans.select("digest").distinct(), "digest", "left_semi")
+    return (spans.unionByName(known, allowMissingColumns=True).withColumn("free", free)
+            .filter("free and known_start is null").select(*spans.columns))
 
 
 def find_disclosures(docs: DataFrame, generalise_above: float = 0.8, remove_above: float = 0.95,
@@ -149,20 +200,15 @@ def find_disclosures(docs: DataFrame, generalise_above: float = 0.8, remove_abov
         F.count("*").alias("copies"), F.first("text").alias("text"), F.first("base").alias("base")), "identifier-texts")
 
     words = docs.select(F.explode(_words(F.lower("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n_t"))
-    revealing = revealing_words(texts, words, found.count(), generalise_above, least_documents)
+    revealing = stored(revealing_words(texts, words, found.count(), generalise_above, least_documents), "revealing-words")
     action = F.when(F.col("disclosure") >= remove_above, "remove").otherwise("generalise")
-    by_action = revealing.groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct("word", action))).alias("actions"))
-    # Each text is searched for its own revealing words, in the spelling it has them in.
-    forms = F.filter(_words(F.col("text")), lambda w: F.map_contains_key("actions", F.lower(w)))
-    pattern = F.concat(F.lit(f"(?<![{_LETTER}])(?:"), F.array_join(forms, "|"), F.lit(f")(?![{_LETTER}])"))
-    more = texts.join(by_action, "digest").select("digest", F.transform(
-        found_spans(F.col("text"), pattern), lambda s: F.struct(
-            F.lit(KINDS.index("word")).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-            F.element_at("actions", F.lower(s["value"])).alias("action"))).alias("more"))
+    places = word_places(texts.join(revealing.select("digest").distinct(), "digest", "left_semi"))
+    spans = places.join(revealing.select("digest", "word", action.alias("action")), ["digest", "word"])
+    more = (apart(spans, texts).groupBy("digest").agg(F.array_sort(F.collect_list(F.struct(
+        F.lit(KINDS.index("word")).alias("kind"), "start", "end", "action"))).alias("more")))
     base = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"),
                                                   s["end"].alias("end"), F.lit("remove").alias("action")))
-    free = F.filter("more", lambda w: ~F.exists("base", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
-    spans = F.when(F.col("more").isNull(), base).otherwise(F.concat(base, free))
+    spans = F.when(F.col("more").isNull(), base).otherwise(F.concat(base, "more"))
     return found.drop("text").join(more, "digest", "left").select("doc_id", "digest", spans.alias("spans"))
 
 

@@ -23,22 +23,13 @@ from budgetlens.llm.textbytes import slices, text_buffer
 
 WINDOW, WIDTHS, FILTERS = 256, (2, 4), 16
 UNKNOWN = "und"
-_CODES = 64
-
-
-def _byte_codes() -> np.ndarray:
-    """Groups of bytes that say the same about language: letters in either case, digits, marks."""
-    codes = np.full(256, 1, dtype="int64")
-    codes[[32, *range(9, 14)]] = 0
-    codes[48:58] = 2
-    codes[97:123] = codes[65:91] = np.arange(3, 29)
-    codes[128:192] = 29 + np.arange(64) % 32
-    codes[192:] = 61 + np.arange(64) // 22
-    return codes
+_BYTES, _SPACE = 256, 32
+#: Bytes of letters: those of ASCII, and all of longer characters.
+_LETTERS = np.array([bytes([b]).isalpha() or b > 127 for b in range(_BYTES)])
 
 
 class Network(NamedTuple):
-    """Filters as arrays of place, byte code and filter; weights and biases of the softmax layer."""
+    """Filters as arrays of place, byte and filter; weights and biases of the softmax layer."""
 
     languages: list[str]
     filters: list[np.ndarray]
@@ -46,15 +37,16 @@ class Network(NamedTuple):
     bias: np.ndarray
 
     def pair_tables(self) -> list[list[np.ndarray]]:
-        """For each width, the responses of two neighbouring places to every pair of codes."""
+        """For each width, the responses of two neighbouring places to every pair of bytes."""
         return [[(f[j][:, None] + f[j + 1][None]).reshape(-1, FILTERS).astype("float32")
                  for j in range(0, len(f), 2)] for f in self.filters]
 
 
-def _windows(codes: np.ndarray) -> np.ndarray:
-    """Windows of ``WINDOW`` codes that cover a text; the last is filled up with spaces."""
-    rows = -(-len(codes) // WINDOW)
-    return np.append(codes, np.zeros(rows * WINDOW - len(codes), dtype=codes.dtype)).reshape(rows, WINDOW)
+def _windows(text: str) -> np.ndarray:
+    """Windows of ``WINDOW`` bytes that cover a text; the last is filled up with spaces."""
+    data = text.encode()
+    rows = -(-len(data) // WINDOW)
+    return np.frombuffer(data.ljust(rows * WINDOW), "uint8").reshape(rows, WINDOW)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -65,12 +57,13 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def train(texts: list[str], languages: list[str], epochs: int = 8, rate: float = 0.01, seed: int = 0
           ) -> Network:
     """Trains a network with Adam on the windows of ``texts``."""
-    names, codes = sorted(set(languages)), _byte_codes()
-    parts = [_windows(codes[np.frombuffer(t.encode(), "uint8")]) for t in texts]
+    names, parts = sorted(set(languages)), list(map(_windows, texts))
     x = np.concatenate(parts)
     y = np.repeat([names.index(n) for n in languages], list(map(len, parts)))
     random = np.random.default_rng(seed)
-    values = [random.normal(0, 0.3, (w, _CODES, FILTERS)) for w in WIDTHS]
+    # A byte that no text holds says nothing.
+    known = np.isin(np.arange(_BYTES), x)[:, None]
+    values = [random.normal(0, 0.3, (w, _BYTES, FILTERS)) * known for w in WIDTHS]
     values += [random.normal(0, 0.1, (len(WIDTHS) * FILTERS, len(names))), np.zeros(len(names))]
     mean, square, step = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
     share = np.bincount(y, minlength=len(names))
@@ -123,18 +116,18 @@ def labelled_sample(docs: DataFrame, label: str, rows_per_language: int, text_ch
 
 def _predict(shared):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, codes = shared.value, _byte_codes().astype("uint16")
+        network = shared.value
         tables = network.pair_tables()
         weights, bias = network.weights.astype("float32"), network.bias.astype("float32")
         for batch in batches:
             for part in slices(batch, most=1 << 18):
                 data, at = text_buffer(part.column("text"))
-                coded, rows = codes[data], -(-np.diff(at) // WINDOW)
+                rows = -(-np.diff(at) // WINDOW)
                 first = np.append(0, np.cumsum(rows))
-                x = np.zeros(first[-1] * WINDOW, dtype="uint16")
-                x[np.arange(len(data)) + np.repeat(first[:-1] * WINDOW - at[:-1], np.diff(at))] = coded
+                x = np.full(first[-1] * WINDOW, _SPACE, dtype="uint16")
+                x[np.arange(len(data)) + np.repeat(first[:-1] * WINDOW - at[:-1], np.diff(at))] = data
                 x = x.reshape(-1, WINDOW)
-                pairs = x[:, :-1] * np.uint16(_CODES) + x[:, 1:]
+                pairs = x[:, :-1] * np.uint16(_BYTES) + x[:, 1:]
                 pooled = []
                 for table in tables:
                     size = WINDOW - 2 * len(table) + 1
@@ -143,7 +136,7 @@ def _predict(shared):
                         response += more[pairs[:, 2 * j:2 * j + size]]
                     pooled.append(response.max(axis=1))
                 chance = _softmax(np.concatenate(pooled, axis=1) @ weights + bias)
-                letters = ((x > 2).sum(axis=1) + 1e-6).astype("float64")[:, None]
+                letters = (_LETTERS[x].sum(axis=1) + 1e-6).astype("float64")[:, None]
                 sums = np.concatenate([np.zeros((1, chance.shape[1] + 1)),
                                        np.cumsum(np.hstack([chance * letters, letters]), axis=0)])
                 sums = sums[first[1:]] - sums[first[:-1]]

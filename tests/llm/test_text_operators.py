@@ -172,6 +172,16 @@ def test_languages_are_told_apart(spark):
     assert language_id.keep_identified(table(spark, ODD), None).count() == 0
 
 
+def test_scripts_that_differ_in_lead_bytes_are_told_apart(spark):
+    pick = random.Random(3)
+    # The UTF-8 forms of these letters end in the same bytes.
+    rows = [(k, lang, "".join(chr(first + pick.choice([*range(15), -first + 32])) for _ in range(80)))
+            for k, (lang, first) in enumerate([("el", 0x3B1), ("ru", 0x431)] * 150)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = language_id.predict(docs.filter("doc_id >= 200"), language_id.fit(docs.filter("doc_id < 200")))
+    assert found.filter("row.lang = lang_pred").count() == 100
+
+
 def test_mixture_budgets(spark):
     leaves = [("web", "en", "a", 100.0), ("web", "en", "b", 1000.0), ("web", "de", "c", 50.0), ("books", None, "e", 500.0)]
     frame = spark.createDataFrame(leaves, "domain string, lang string, source string, tokens double")

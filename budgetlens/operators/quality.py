@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from budgetlens.config import DEFAULT_CONFIG, ReportConfig
 from budgetlens.functions import money, normalize_key
-from budgetlens.operators.prepare import exclusion_flags, revenue_flag, sized_broadcast
+from budgetlens.operators.prepare import distinct_postings, exclusion_flags, revenue_flag, sized_broadcast
 from budgetlens.sources.tables import BRANCH_ATTRS
 
 
@@ -71,21 +71,16 @@ def fallback_code_branches(postings: DataFrame, dim: DataFrame,
 def ledger_quality_profile(ledger: DataFrame) -> DataFrame:
     """Per ledger year (null year included): stored rows, postings and defect counts.
 
-    One pass: copies are counted while the postings are de-duplicated.  Copies
-    are equal in every column, so grouping on the values as well as the keys
-    gives the same groups and keeps a hash aggregation.
+    Stored rows are counted as they are, everything else on the distinct postings.
     """
-    values = ("year", "branch_id", "month", "account_group", "actual", "budget")
-    per = ledger.groupBy("src_file", "src_row", *values).agg(F.count(F.lit(1)).alias("copies"))
+    loaded = ledger.groupBy(F.col("year").alias("_year")).agg(F.count(F.lit(1)).alias("loaded_rows"))
 
     def n(cond):
         return F.count(F.when(cond, 1)).cast("bigint")
 
     m = F.col("month")
-    return per.groupBy("year").agg(
-        F.sum("copies").cast("bigint").alias("loaded_rows"),
+    defects = distinct_postings(ledger).groupBy("year").agg(
         F.count(F.lit(1)).cast("bigint").alias("postings"),
-        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("reloaded_rows"),
         n(F.col("branch_id").isNull()).alias("null_branch"),
         n(m.isNull()).alias("null_month"),
         n(m.isNotNull() & ~m.between(1, 12)).alias("bad_month"),
@@ -94,6 +89,9 @@ def ledger_quality_profile(ledger: DataFrame) -> DataFrame:
         n(F.col("budget").isNull()).alias("null_budget"),
         n(F.col("actual") < 0).alias("negative_actual"),
         n(F.col("actual") == 0).alias("zero_actual"))
+    counts = defects.drop("year", "postings").columns
+    return defects.join(F.broadcast(loaded), F.col("year").eqNullSafe(F.col("_year"))).select(
+        "year", "loaded_rows", "postings", (F.col("loaded_rows") - F.col("postings")).alias("reloaded_rows"), *counts)
 
 
 def invalid_month_postings(enriched: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

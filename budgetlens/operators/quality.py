@@ -106,10 +106,16 @@ def invalid_month_postings(enriched: DataFrame, cfg: ReportConfig = DEFAULT_CONF
                     .alias("blocks_export"))
 
 
-def repeated_value_postings(postings: DataFrame) -> DataFrame:
-    """Groups of distinct postings with identical values (possible double entries)."""
+def repeated_value_postings(postings: DataFrame, broadcast_max_rows: int = 2_000_000) -> DataFrame:
+    """Groups of distinct postings with identical values (possible double entries).
+
+    A count per hash of the values comes first, so that only postings whose hash
+    occurs again are shuffled with their text and grouped by the values themselves.
+    """
     keys = ["branch_id", "year", "month", "account_group", "actual", "budget"]
-    return (postings.groupBy(*keys)
+    hashed = postings.withColumn("_values", F.xxhash64(*keys))
+    again = hashed.groupBy("_values").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("_values")
+    return (hashed.join(sized_broadcast(again, broadcast_max_rows), "_values", "left_semi").groupBy(*keys)
             .agg(F.count(F.lit(1)).cast("bigint").alias("copies"),
                  F.count_distinct("src_file").cast("bigint").alias("files"))
             .filter(F.col("copies") >= 2))

@@ -46,3 +46,11 @@ def test_quality_profile_shuffles_no_postings(spark):
     ledger = spark.createDataFrame(_rows("a.xlsx", range(2, 300)), LEDGER_SCHEMA)
     plan = quality.ledger_quality_profile(ledger)._jdf.queryExecution().toString()
     assert "hashpartitioning(year" in plan and "hashpartitioning(src_file" not in plan
+
+
+def test_only_values_that_occur_again_are_grouped(spark):
+    """Rows 2 and 37 have equal values; row 2 comes in two sheets."""
+    ledger = spark.createDataFrame(_rows("a.xlsx", range(2, 38)) + _rows("b.xlsx", [2]), LEDGER_SCHEMA)
+    groups = quality.repeated_value_postings(ledger)
+    assert [(r["branch_id"], r["copies"], r["files"]) for r in groups.collect()] == [(2, 3, 2)]
+    assert "LeftSemi" in groups._jdf.queryExecution().toString()

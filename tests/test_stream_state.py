@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
+
+from pyspark.sql import functions as F
 
 from budgetlens.sources.tables import LEDGER_SCHEMA
 from budgetlens.streaming import ledger_stream as LS
@@ -17,3 +20,25 @@ def test_keys_of_loaded_postings_are_kept_on_disk(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
     assert "RocksDBStateStoreProvider" in (tmp_path / "state" / "offsets" / "0").read_text()
     assert spark.conf.get(LS.STATE_STORE, None) == before
+
+
+def test_live_totals_count_a_posting_once(spark, tmp_path):
+    """Row 2 comes twice in the first file and again in the second, beside a new row of its block; made up."""
+    def rows(*numbers):
+        return [("a.xlsx", n, 1, 2025, 1, "10-ENERGIA", Decimal(n), None, dt.datetime(2025, 1, 5)) for n in numbers]
+
+    def run():
+        stream = LS.read_ledger_stream(spark, str(tmp_path / "in"))
+        LS.start_changelog(stream, totals, F.sum, ["month"], *[str(tmp_path / f) for f in ("out", "seen", "state")]
+                           ).awaitTermination()
+        changes = spark.read.parquet(str(tmp_path / "out"))
+        return [tuple(r) for r in LS.current_rows(changes, ["month"]).collect()], changes.count()
+
+    def totals(postings):
+        return postings.groupBy("month").agg(F.sum("actual").alias("actual"), F.count("*").alias("postings"))
+
+    results = []
+    for numbers in [(2, 2, 3), (2, 4), (3, 4)]:
+        spark.createDataFrame(rows(*numbers), LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        results.append(run())
+    assert results == [([(1, Decimal(5), 2)], 1), ([(1, Decimal(9), 3)], 2), ([(1, Decimal(9), 3)], 2)]

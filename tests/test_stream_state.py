@@ -56,3 +56,11 @@ def test_a_realised_month_is_announced_once(spark, tmp_path):
         LS.start_changelog(LS.read_ledger_stream(spark, str(tmp_path / "in")), lambda p: LS.first_realized(p, lookup),
                            F.min, ["year", "month"], *folders).awaitTermination()
     assert [r["first"]["src_file"] for r in spark.read.parquet(folders[0]).collect()] == ["5.xlsx"]
+
+
+def test_only_sales_are_looked_up_for_realised_months(spark):
+    """Of a cost, a reversed sale, a sale without a month and a sale, the last can realise one; made up."""
+    rows = [("a.xlsx", n, 1, 2025, month, group, Decimal(amount), None, dt.datetime(2025, 2, 5)) for n, month, group, amount in
+            [(2, 1, "10-ENERGIA", 9), (3, 1, "01-VENDAS DE MERCADORIAS", -9), (4, None, "01-VENDAS DE MERCADORIAS", 9),
+             (5, 1, "01-Vendas de Mercadorias ", 9)]]
+    assert [r["src_row"] for r in LS.sales(spark.createDataFrame(rows, LEDGER_SCHEMA)).collect()] == [5]

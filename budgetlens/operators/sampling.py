@@ -82,27 +82,28 @@ def audit_sample(expense_rows: DataFrame, group: str = "auditor", rate: float =
     """
     seed = secrets.randbits(62) if seed is None else seed
     keyed = expense_rows.withColumn("_u", uniform_key(seed, *keys))
-    sizes = keyed.groupBy(group).agg(F.count(F.lit(1)).cast("double").alias("_k"))
+    # The postings are read twice: to count each group, and to pick the few that may be drawn.
+    sizes = keyed.groupBy(group).agg(F.count(F.lit(1)).cast("double").alias("_k")).checkpoint()
+    wanted = F.greatest(F.lit(1.0), F.ceil(F.col("_k") * rate))
+    below = F.col("_u") < F.col("_lo")
     while True:
-        lo, hi = _band(F.col("_k"), F.greatest(F.lit(1.0), F.ceil(F.col("_k") * rate)), width)
-        bounds = sized_broadcast(sizes.select(
-            group, "_k", F.greatest(F.lit(1.0), F.ceil(F.col("_k") * rate)).alias("_m"),
-            lo.alias("_lo"), hi.alias("_hi")), broadcast_max_rows)
-        flagged = keyed.join(bounds, group)
-        below = F.col("_u") < F.col("_lo")
-        in_band = ~below & (F.col("_u") < F.col("_hi"))
-        check = flagged.groupBy(group, "_m").agg(
-            F.count(F.when(below, 1)).alias("_below"), F.count(F.when(in_band, 1)).alias("_band"))
-        misses = check.filter((F.col("_below") > F.col("_m"))
-                              | (F.col("_below") + F.col("_band") < F.col("_m"))).limit(1).count()
-        if not misses:
+        lo, hi = _band(F.col("_k"), wanted, width)
+        bounds = sized_broadcast(sizes.select(group, wanted.alias("_m"), lo.alias("_lo"), hi.alias("_hi")),
+                                 broadcast_max_rows)
+        near = keyed.join(bounds, group).filter(below | (F.col("_u") < F.col("_hi"))).checkpoint()
+        found = near.groupBy(group).agg(F.count(F.when(below, 1)).alias("_below"), F.count(F.lit(1)).alias("_near"))
+        check = bounds.join(found, group, "left").select(
+            group, "_m", F.coalesce("_below", F.lit(0)).alias("_below"), F.coalesce("_near", F.lit(0)).alias("_near"))
+        misses = check.filter(F.col(group).isNotNull() & (
+            (F.col("_below") > F.col("_m")) | (F.col("_near") < F.col("_m"))))
+        if misses.isEmpty():
             break
         width *= 2
     need = sized_broadcast(check.select(group, (F.col("_m") - F.col("_below")).alias("_need")),
                            broadcast_max_rows)
     w = Window.partitionBy(group).orderBy("_u")
-    band_rows = (flagged.filter(in_band).join(need, group)
+    band_rows = (near.filter(~below).join(need, group)
                  .withColumn("_r", F.row_number().over(w))
                  .filter(F.col("_r") <= F.col("_need")))
     cols = expense_rows.columns
-    return flagged.filter(below).select(*cols).unionByName(band_rows.select(*cols))
+    return near.filter(below).select(*cols).unionByName(band_rows.select(*cols))

@@ -39,6 +39,14 @@ def test_audit_sample_is_uniform_over_a_made_up_group(spark):
     assert 400 < low < 600
 
 
+def test_audit_sample_is_ranked_without_the_postings(spark):
+    """The postings themselves are not read again once the few that may be drawn are known."""
+    rows = spark.range(3_000).select(F.when(F.col("id") < 5, "few").otherwise("many").alias("auditor"), "id")
+    picked = sampling.audit_sample(rows, keys=("id",))
+    assert "Range" not in picked._jdf.queryExecution().toString()
+    assert {r.auditor: r["count"] for r in picked.groupBy("auditor").count().collect()} == {"few": 1, "many": 30}
+
+
 def test_approx_branches_within_bound(spark, d):
     est = {(r.year, r.month): r.branches_estimate
            for r in Q.approx_branches_per_month(spark, d).collect()}

@@ -132,6 +132,18 @@ def test_amounts_without_month_or_group_are_scored(spark):
     assert {r.peer_postings for r in got.values()} == {6}
 
 
+def test_only_large_peer_groups_are_sketched(spark):
+    """Sorted and sketched groups score alike; made-up amounts of two branches, one of them large."""
+    postings = spark.range(400).select(
+        F.lit("f").alias("src_file"), F.col("id").alias("src_row"), F.when(F.col("id") % 10 == 0, 1).alias("branch_id"),
+        F.lit(2025).alias("year"), F.lit(1).alias("month"), F.lit("Rent").alias("account_group"),
+        (F.col("id") * 37 % 101).cast("double").alias("actual"), F.lit(False).alias("is_revenue"))
+    results = {n: models.expense_anomaly_scores(postings, ranked_max_rows=n) for n in (0, 100, 10_000)}
+    assert "percentile_approx" not in results[10_000]._jdf.queryExecution().toString()
+    rows = [sorted(map(tuple, r.collect()), key=lambda r: r[1]) for r in results.values()]
+    assert len(rows[0]) == 400 and rows[0] == rows[1] == rows[2]
+
+
 def test_clusters_cover_each_branch_once_per_year(spark, d):
     c = Q.branch_expense_mix_clusters(spark, d)
     assert c.groupBy("year", "branch_id").count().filter("count > 1").count() == 0

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from budgetlens.llm.components import components
 from budgetlens.llm.storage import stored
 from budgetlens.llm.textbytes import mixed, slices, span_hashes, window_starts, word_sums, words_of
+from budgetlens.operators.prepare import sized_broadcast
 
 
 PARITY_WORDS = 8
@@ -84,8 +85,7 @@ def _first_grams(length: int, pct: int):
                 take = np.minimum(n, n - -(-n * pct // 100) + _shared(n, pct))
                 grams = np.concatenate([np.empty(0, "int64"), *(s[:t] for s, t in zip(sets, take))])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams), pa.array(np.repeat(_set_ids(sets), take)),
-                     pa.array(np.repeat(n, take).astype("int32"))], ["gram", "set_id", "n"])
+                    [pa.array(grams), pa.array(np.repeat(_set_ids(sets), take))], ["gram", "set_id"])
     return first
 
 
@@ -133,26 +133,36 @@ def _alike(pct: int):
     return differ * (100 + pct) <= (F.col("n_a") + F.col("n_b")) * (100 - pct)
 
 
-def set_links(docs: DataFrame, sizes: DataFrame, length: int, pct: int) -> DataFrame:
+def in_several_sets(grams: DataFrame) -> DataFrame:
+    """The rows ``gram``, ``set_id`` whose n-gram another set has too, with the number of its rows as ``held``.
+
+    The rows are shuffled once. Counting and joining both read that shuffle, as they need the same columns of it.
+    """
+    dealt = grams.select("gram", "set_id").filter("gram is not null and set_id is not null").repartition("gram")
+    held = (dealt.groupBy("gram").agg(F.count("*").alias("held"), F.min("set_id").alias("x"), F.max("set_id").alias("y"))
+            .filter("x < y").select("gram", "held"))
+    return dealt.join(held, "gram")
+
+
+def set_links(docs: DataFrame, sizes: DataFrame, length: int, pct: int,
+              broadcast_max_rows: int = 1_000_000) -> DataFrame:
     """Links ``a``, ``b`` between different sets, enough to reach all that similar sets reach."""
-    first = docs.mapInArrow(_first_grams(length, pct), "gram bigint, set_id bigint, n int")
-    common = (first.groupBy("gram").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y"))
-              .filter("x < y").select("gram"))
+    first = docs.mapInArrow(_first_grams(length, pct), "gram bigint, set_id bigint")
+    shared = in_several_sets(first).select("gram", "set_id").distinct().groupBy("set_id").count()
     least = F.ceil(F.col("n") * pct / 100)
-    left = (first.join(common, "gram").distinct().groupBy("set_id", "n").count()
-            .filter(F.col("count") >= 1 + F.floor(least * (100 - pct) / 150)).select("set_id"))
-    # Once written, the size of this table is known, and Spark can spare the texts a shuffle if it is small.
-    chosen = stored(sizes.join(left, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "candidates")
-    texts = docs.join(chosen, "doc_id").select("set_id", "text")
+    left = sizes.join(shared, "set_id").filter(F.col("count") >= 1 + F.floor(least * (100 - pct) / 150))
+    # Once written, this table is cheap to count, and the texts are spared a shuffle if it is small.
+    chosen = stored(left.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "candidates")
+    texts = docs.join(sized_broadcast(chosen, broadcast_max_rows), "doc_id").select("set_id", "text")
     sets = texts.mapInArrow(_full_sets(length), "set_id bigint, n int, parity array<bigint>, grams array<bigint>")
     sets = stored(sets.dropDuplicates(["set_id"]), "gram-sets")
 
-    grams = sets.select("set_id", "n", F.explode("grams").alias("gram"))
-    counts = grams.groupBy("gram").agg(F.count("*").alias("held"))
-    rarest = Window.partitionBy("set_id").orderBy("held", "gram")
+    # A set's n-grams that no other set has are its rarest. They take the first places without being sorted.
+    grams = in_several_sets(sets.select("set_id", F.explode("grams").alias("gram"))).join(sets.select("set_id", "n"), "set_id")
+    own = F.col("n") - F.count("*").over(Window.partitionBy("set_id"))
+    place = own + F.row_number().over(Window.partitionBy("set_id").orderBy("held", "gram"))
     missing = F.col("n") - F.ceil(F.col("n") * pct / 100)
-    rare = stored(grams.join(counts, "gram").withColumn("place", F.row_number().over(rarest))
-                  .filter((F.col("place") <= missing + 1) & (F.col("held") > 1))
+    rare = stored(grams.withColumn("place", place).filter(F.col("place") <= missing + 1)
                   .select("gram", "set_id", "n", "held"), "rare-grams")
 
     weight = rare.groupBy("set_id").agg(F.sum(F.log("held")).alias("weight"))
@@ -181,7 +191,7 @@ def set_links(docs: DataFrame, sizes: DataFrame, length: int, pct: int) -> DataF
                         F.col("parity").alias("parity_b"))
     across = (other.join(every, "gram").filter(_close(pct) & _alike(pct)).filter("group != group_a and (group = main or a < b)")
               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = _linked(across, sets, pct)
+    links = stored(_linked(across, sets, pct), "links-across-groups")
     return group.select(F.col("set_id").alias("a"), F.col("root").alias("b")).unionAll(links)
 
 

@@ -276,3 +276,10 @@ def test_copies_count_once_in_training(spark):
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
     texts, languages = language_id.labelled_sample(docs, "lang", 100, 50)
     assert languages.count("bb") == 3 and 50 < languages.count("aa") < 150 and len(set(texts)) == len(texts)
+
+
+def test_ngrams_are_shuffled_once_to_be_counted_and_joined(spark):
+    grams = spark.createDataFrame([(1, 10), (1, 20), (2, 10), (3, 30), (3, 30), (None, 10), (None, 20)], "gram bigint, set_id bigint")
+    found = ngram_join.in_several_sets(grams)
+    assert sorted(map(tuple, found.select("gram", "set_id", "held").collect())) == [(1, 10, 2), (1, 20, 2)]
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()

@@ -281,5 +281,5 @@ def test_copies_count_once_in_training(spark):
 def test_ngrams_are_shuffled_once_to_be_counted_and_joined(spark):
     grams = spark.createDataFrame([(1, 10), (1, 20), (2, 10), (3, 30), (3, 30), (None, 10), (None, 20)], "gram bigint, set_id bigint")
     found = ngram_join.in_several_sets(grams)
-    assert sorted(map(tuple, found.select("gram", "set_id", "held").collect())) == [(1, 10, 2), (1, 20, 2)]
+    assert sorted(map(tuple, found.collect())) == [(1, 10, 2), (1, 20, 2)]
     assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
